@@ -15,12 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coachledger.session import shared_dir
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "PersonId", key: str = "key", max_rounds: int = 100) -> DataFrame:
     """(node, cluster_id, cluster_size) for every node; ``edges`` holds (node, key) links.
 
     A node without edges is alone, with cluster size 1.
     """
+    shared_dir(nodes.sparkSession)
     links = edges.select(node, key).where(F.col(node).isNotNull() & F.col(key).isNotNull()).distinct().checkpoint()
     labels = nodes.select(node).where(F.col(node).isNotNull()).distinct().withColumn("label", F.col(node)).checkpoint()
     for _ in range(max_rounds):

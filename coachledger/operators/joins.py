@@ -10,16 +10,30 @@ from pyspark.sql import functions as F
 
 from coachledger import config
 
+_MEASURED: dict[tuple, int] = {}
+
+
+def measured_rows(df: DataFrame) -> int:
+    """Row count of ``df``, taken once per plan and set of input files in a session.
+
+    The count is a distributed aggregate (partial counts per task). Repeated
+    builds of the same report reuse it; new input files give a new count.
+    """
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())))
+    if key not in _MEASURED:
+        _MEASURED[key] = df.count()
+    return _MEASURED[key]
+
 
 def checked_broadcast(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
 
-    The count is taken on the (already filtered and projected) side, so the
-    decision rests on its measured size. Beyond the limit the side is left to
-    the planner, which shuffles both sides (and adaptive execution may still
-    switch to a broadcast at run time).
+    The decision rests on the measured size of the (already filtered and
+    projected) side. Beyond the limit the side is left to the planner, which
+    shuffles both sides, and adaptive execution may still switch to a
+    broadcast at run time.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if measured_rows(df) <= max_rows:
         return F.broadcast(df)
     return df
 

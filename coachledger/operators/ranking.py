@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachledger import config
-from coachledger.operators.joins import null_safe_on
+from coachledger.operators.joins import measured_rows, null_safe_on
 
 
 def _hot_keys(df: DataFrame, keys: Sequence[str], hot_group_rows: int, sample_fraction: float, seed: int) -> DataFrame:
@@ -49,7 +49,7 @@ def rank_within_groups(
     """
     window = Window.partitionBy(*keys).orderBy(*order)
     hot = _hot_keys(df, keys, hot_group_rows, sample_fraction, seed)
-    hot_count = hot.count()
+    hot_count = measured_rows(hot)
     if hot_count == 0:
         return df.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
     if hot_count > config.BROADCAST_MAX_ROWS:

@@ -123,22 +123,23 @@ def director_contacts(
         .join(orgs, F.col("MappedObjectId") == F.col("_org"))
         .select(F.col("_org").alias("OrgId"), "PersonId", F.col("FirstName").alias("OD_First_Name"), F.col("LastName").alias("OD_Last_Name"))
     )
-    # Only the directors' contact rows are needed: a semi join keeps the
-    # aggregation below from touching every person's contacts.
-    ids = directors.select("PersonId")
-    contacts = t["contact_method"].join(ids, "PersonId", "left_semi")
-    emails = contacts.where(text_in("ContactTypeId", email_types) & F.col("ActiveFlag")).select(
-        "PersonId", F.col("ContactValue").alias("OD_Email_Address")
-    )
-    phones = (
-        contacts.where(F.col("ActiveFlag") & text_in("ContactTypeId", phone_types))
-        .groupBy("PersonId")
-        .agg(sorted_join(F.col("ContactValue")).alias("OD_contact_number"))
-    )
-    return (
-        directors.join(emails, "PersonId", "left")
-        .join(phones, "PersonId", "left")
-        .select("OrgId", "PersonId", *DIRECTOR_COLUMNS)
+    # One pass over the directors' contact rows gives both their e-mails (as a
+    # list, exploded after the join) and their joined phone numbers; the semi
+    # join keeps every other person's contacts out of the aggregation.
+    contacts = t["contact_method"].join(roles.select("PersonId"), "PersonId", "left_semi")
+    is_email = text_in("ContactTypeId", email_types) & F.col("ActiveFlag")
+    is_phone = F.col("ActiveFlag") & text_in("ContactTypeId", phone_types)
+    per_person = contacts.groupBy("PersonId").agg(
+        F.collect_list(F.when(is_email, F.col("ContactValue"))).alias("_emails"),
+        F.count_if(is_email & F.col("ContactValue").isNull()).alias("_null_emails"),
+        sorted_join(F.when(is_phone, F.col("ContactValue"))).alias("OD_contact_number"),
+    )
+    # collect_list drops NULLs; an e-mail row with a NULL value still yields a row.
+    emails = F.concat(F.col("_emails"), F.array_repeat(F.lit(None).cast("string"), F.col("_null_emails").cast("int")))
+    joined = directors.join(per_person, "PersonId", "left")
+    return joined.select(
+        "OrgId", "PersonId", "OD_First_Name", "OD_Last_Name",
+        F.explode_outer(emails).alias("OD_Email_Address"), "OD_contact_number",
     )
 
 
@@ -394,48 +395,54 @@ def unattributed_emails(t: Tables, window: ReportWindow, types: Sequence[str] =
 # ---------------------------------------------------------------- the report
 
 
-def _registration_blocks(t: Tables, window: ReportWindow) -> DataFrame:
-    """One scan of the forms for all six form blocks, regrouped per season.
-
-    Counts are taken per (season, program) as stored; each block's non-empty
-    groups are then collected per season, so the report can reproduce the
-    row-per-group join on season alone (several programs multiply rows) while
-    reading the form table once.
-    """
-    reg = t["registration"]
+def _form_counts(t: Tables, window: ReportWindow, keys: Sequence[str]) -> DataFrame:
+    """One scan of the forms: the eight form measures of the report per group of ``keys``."""
     end = window.end
     relevant = (F.col("active") | F.col("bgcActive")) & (
         (F.col("submittedDate") <= end) | (F.col("bgcSubmittedDate") <= end) | window.contains(F.col("createdDate"))
     )
     created_in = window.contains(F.col("createdDate"))
-
-    def cnt(cond: Column, name: str) -> Column:
-        return F.count_if(cond).cast("bigint").alias(name)
-
     aggs = []
     for track in ("reg", "bgc"):
         flag, submitted, _, _ = _reg_flags(track)
-        f, s = F.col(flag), F.col(submitted)
+        f, sub = F.col(flag), F.col(submitted)
         aggs += [
-            cnt(f & (s <= end), f"{track}_cum"),
-            cnt(f & window.contains(s), f"{track}_new"),
-            cnt(f & created_in, f"{track}_req"),
-            cnt(f & created_in & _is_open(track), f"{track}_out"),
+            F.count_if(f & (sub <= end)).cast("bigint").alias(f"{track}_cum"),
+            F.count_if(f & window.contains(sub)).cast("bigint").alias(f"{track}_new"),
+            F.count_if(f & created_in).cast("bigint").alias(f"{track}_req"),
+            F.count_if(f & created_in & _is_open(track)).cast("bigint").alias(f"{track}_out"),
         ]
-    grouped = reg.where(relevant).groupBy("seasonId", "programId").agg(*aggs)
+    return t["registration"].where(relevant).groupBy(*keys).agg(*aggs)
+
+
+def _block_columns(track: str, c: dict[str, Column]) -> list[Column]:
+    """The six report columns of one track; an empty block leaves its columns NULL."""
+    cum, new, req, out = c["cum"], c["new"], c["req"], c["out"]
+    return [
+        F.when(out > 0, percent(out, req)).alias(f"percent_{track}_outstanding"),
+        F.when(req > 0, req).alias(f"total_{track}_required"),
+        F.when(out > 0, out).alias(f"{track}_still_outstanding"),
+        F.when(cum > 0, cum).alias(f"cumulative_{track}_submissions"),
+        F.when(cum > 0, new).alias(f"new_{track}_submissions_today"),
+        F.when(cum > 0, percent(new, cum)).alias(f"percent_new_{track}_submissions"),
+    ]
 
-    def rows(cond: Column, *fields: Column) -> Column:
-        return F.collect_list(F.when(cond, F.struct(*fields)))
 
-    per_season = []
+def _summed_blocks(t: Tables, window: ReportWindow) -> DataFrame:
+    """Per season: each form block summed over the season's program ids."""
+    counts = _form_counts(t, window, ["seasonId"])
+    cols = []
     for track in ("reg", "bgc"):
-        cum, new, req, out = (F.col(f"{track}_{k}") for k in ("cum", "new", "req", "out"))
-        per_season += [
-            rows(cum > 0, cum.alias("c"), new.alias("n"), percent(new, cum).alias("p")).alias(f"_{track}_sub"),
-            rows(req > 0, req.alias("c")).alias(f"_{track}_req"),
-            rows(out > 0, out.alias("c")).alias(f"_{track}_out"),
-        ]
-    return grouped.groupBy(F.col("seasonId").alias("_blk_season")).agg(*per_season)
+        cols += _block_columns(track, {k: F.col(f"{track}_{k}") for k in ("cum", "new", "req", "out")})
+    return counts.select(F.col("seasonId").alias("_blk_season"), *cols)
+
+
+FORM_BLOCK_COLUMNS = [
+    "percent_reg_outstanding", "total_reg_required", "reg_still_outstanding",
+    "cumulative_reg_submissions", "new_reg_submissions_today", "percent_new_reg_submissions",
+    "percent_bgc_outstanding", "total_bgc_required", "bgc_still_outstanding",
+    "cumulative_bgc_submissions", "new_bgc_submissions_today", "percent_new_bgc_submissions",
+]
 
 
 def season_activity_report(
@@ -447,20 +454,22 @@ def season_activity_report(
 ) -> DataFrame:
     """The 46-column weekly report, in report order.
 
-    One row per live season, active tier, director and director e-mail, times
-    the form groups of each block (blocks join on season alone). An empty
-    block leaves its columns NULL; only the e-mail counts are zero-filled.
+    One row per live season, active tier and director contact row. Each form
+    block is summed over the season's program ids, so a season whose forms
+    carry several program ids still gives one row (joining per-program
+    blocks on season alone would multiply its rows by the number of program
+    combinations). An empty block leaves its columns NULL; only the e-mail
+    counts are zero-filled.
     """
     w = report_window(report_date, zone)
     spine = season_spine(t, now, link_base)
     od = director_contacts(t).withColumnRenamed("OrgId", "_od_org").drop("PersonId")
     assoc = coach_associations(t, w).select(F.col("SeasonId").alias("_as_season"), *METRIC_COLUMNS[:3])
-    blocks = _registration_blocks(t, w)
+    blocks = _summed_blocks(t, w)
     train = training_completions(t, w).withColumnRenamed("seasonId", "_tr_season")
     mail = email_activity(t, w).select(
         F.col("OrgId").alias("_em_org"), F.col("SeasonId").alias("_em_season"), *config.MESSAGE_COLUMNS
     )
-
     rep = (
         spine.join(od, spine["OrgId"] == od["_od_org"], "left")
         .join(assoc, F.col("SeasonId") == F.col("_as_season"), "left")
@@ -468,29 +477,12 @@ def season_activity_report(
         .join(train, F.col("SeasonId") == F.col("_tr_season"), "left")
         .join(mail, (F.col("OrgId") == F.col("_em_org")) & (F.col("SeasonId") == F.col("_em_season")), "left")
     )
-    for blk in ("_reg_sub", "_reg_out", "_reg_req", "_bgc_out", "_bgc_req", "_bgc_sub"):
-        rep = rep.withColumn(blk, F.explode_outer(F.col(blk)))
-
-    def pick(blk: str, field: str) -> Column:
-        return F.col(f"{blk}.{field}")
-
     out = rep.select(
         w.label.alias("Report Period"),
         *SPINE_COLUMNS,
         *DIRECTOR_COLUMNS,
         *METRIC_COLUMNS[:3],
-        percent(pick("_reg_out", "c"), pick("_reg_req", "c")).alias("percent_reg_outstanding"),
-        pick("_reg_req", "c").alias("total_reg_required"),
-        pick("_reg_out", "c").alias("reg_still_outstanding"),
-        pick("_reg_sub", "c").alias("cumulative_reg_submissions"),
-        pick("_reg_sub", "n").alias("new_reg_submissions_today"),
-        pick("_reg_sub", "p").alias("percent_new_reg_submissions"),
-        percent(pick("_bgc_out", "c"), pick("_bgc_req", "c")).alias("percent_bgc_outstanding"),
-        pick("_bgc_req", "c").alias("total_bgc_required"),
-        pick("_bgc_out", "c").alias("bgc_still_outstanding"),
-        pick("_bgc_sub", "c").alias("cumulative_bgc_submissions"),
-        pick("_bgc_sub", "n").alias("new_bgc_submissions_today"),
-        pick("_bgc_sub", "p").alias("percent_new_bgc_submissions"),
+        *FORM_BLOCK_COLUMNS,
         *METRIC_COLUMNS[15:],
         *[zero_if_null(F.col(c)).alias(c) for c in config.MESSAGE_COLUMNS],
     )

@@ -48,39 +48,25 @@ SELECT SeasonId, programId, cum AS cumulative_associations, new AS new_associati
        CASE WHEN cum = 0 THEN NULL ELSE CAST(((new * 20000 + cum) // (2 * cum)) * 0.01 AS DECIMAL(10,2)) END AS percent_new_associations
 FROM c
 ), reg_sub AS (
-WITH c AS (
-  SELECT seasonId, programId, count(*) AS cum, count(*) FILTER (WHERE submittedDate >= TIMESTAMP '2026-01-04 04:59:59') AS new
-  FROM registration
-  WHERE active AND submittedDate <= TIMESTAMP '2026-01-11 05:00:00'
-  GROUP BY seasonId, programId
-)
-SELECT seasonId, programId, cum AS cumulative_reg_submissions, new AS new_reg_submissions_today,
-       CASE WHEN cum = 0 THEN NULL ELSE CAST(((new * 20000 + cum) // (2 * cum)) * 0.01 AS DECIMAL(10,2)) END AS percent_new_reg_submissions
-FROM c
+  SELECT seasonId, count(*) AS cum, count(*) FILTER (WHERE submittedDate >= TIMESTAMP '2026-01-04 04:59:59') AS new
+  FROM registration WHERE active AND submittedDate <= TIMESTAMP '2026-01-11 05:00:00' GROUP BY seasonId
 ), bgc_sub AS (
-WITH c AS (
-  SELECT seasonId, programId, count(*) AS cum, count(*) FILTER (WHERE bgcSubmittedDate >= TIMESTAMP '2026-01-04 04:59:59') AS new
-  FROM registration
-  WHERE bgcActive AND bgcSubmittedDate <= TIMESTAMP '2026-01-11 05:00:00'
-  GROUP BY seasonId, programId
-)
-SELECT seasonId, programId, cum AS cumulative_bgc_submissions, new AS new_bgc_submissions_today,
-       CASE WHEN cum = 0 THEN NULL ELSE CAST(((new * 20000 + cum) // (2 * cum)) * 0.01 AS DECIMAL(10,2)) END AS percent_new_bgc_submissions
-FROM c
+  SELECT seasonId, count(*) AS cum, count(*) FILTER (WHERE bgcSubmittedDate >= TIMESTAMP '2026-01-04 04:59:59') AS new
+  FROM registration WHERE bgcActive AND bgcSubmittedDate <= TIMESTAMP '2026-01-11 05:00:00' GROUP BY seasonId
 ), reg_req AS (
-  SELECT seasonId, programId, count(*) AS n FROM registration
-  WHERE active AND createdDate BETWEEN TIMESTAMP '2026-01-04 04:59:59' AND TIMESTAMP '2026-01-11 05:00:00' GROUP BY seasonId, programId
+  SELECT seasonId, count(*) AS n FROM registration
+  WHERE active AND createdDate BETWEEN TIMESTAMP '2026-01-04 04:59:59' AND TIMESTAMP '2026-01-11 05:00:00' GROUP BY seasonId
 ), bgc_req AS (
-  SELECT seasonId, programId, count(*) AS n FROM registration
-  WHERE bgcActive AND createdDate BETWEEN TIMESTAMP '2026-01-04 04:59:59' AND TIMESTAMP '2026-01-11 05:00:00' GROUP BY seasonId, programId
+  SELECT seasonId, count(*) AS n FROM registration
+  WHERE bgcActive AND createdDate BETWEEN TIMESTAMP '2026-01-04 04:59:59' AND TIMESTAMP '2026-01-11 05:00:00' GROUP BY seasonId
 ), reg_out AS (
-  SELECT seasonId, programId, count(*) AS n FROM registration
+  SELECT seasonId, count(*) AS n FROM registration
   WHERE active AND createdDate BETWEEN TIMESTAMP '2026-01-04 04:59:59' AND TIMESTAMP '2026-01-11 05:00:00' AND submittedDate IS NULL AND registrationStatus IS NOT NULL AND lower(rtrim(registrationStatus)) NOT IN ('provided', 'provided_hardcopy', 'completed_previously')
-  GROUP BY seasonId, programId
+  GROUP BY seasonId
 ), bgc_out AS (
-  SELECT seasonId, programId, count(*) AS n FROM registration
+  SELECT seasonId, count(*) AS n FROM registration
   WHERE bgcActive AND createdDate BETWEEN TIMESTAMP '2026-01-04 04:59:59' AND TIMESTAMP '2026-01-11 05:00:00' AND bgcSubmittedDate IS NULL AND bgcStatus IS NOT NULL AND lower(rtrim(bgcStatus)) NOT IN ('provided', 'provided_hardcopy', 'completed_previously')
-  GROUP BY seasonId, programId
+  GROUP BY seasonId
 ), train AS (
 WITH c AS (
   SELECT seasonId, count(*) AS cum, count(*) FILTER (WHERE OverallDateCompleted >= TIMESTAMP '2026-01-04 04:59:59') AS new
@@ -114,10 +100,10 @@ SELECT 'Report for (UTC): 01/04/2026 04:59:59 to 01/11/2026 05:00:00' AS "Report
        assoc.cumulative_associations, assoc.new_associations_today, assoc.percent_new_associations,
        CASE WHEN reg_req.n = 0 THEN NULL ELSE CAST(((reg_out.n * 20000 + reg_req.n) // (2 * reg_req.n)) * 0.01 AS DECIMAL(10,2)) END AS percent_reg_outstanding,
        reg_req.n AS total_reg_required, reg_out.n AS reg_still_outstanding,
-       reg_sub.cumulative_reg_submissions, reg_sub.new_reg_submissions_today, reg_sub.percent_new_reg_submissions,
+       reg_sub.cum AS cumulative_reg_submissions, reg_sub.new AS new_reg_submissions_today, CASE WHEN reg_sub.cum = 0 THEN NULL ELSE CAST(((reg_sub.new * 20000 + reg_sub.cum) // (2 * reg_sub.cum)) * 0.01 AS DECIMAL(10,2)) END AS percent_new_reg_submissions,
        CASE WHEN bgc_req.n = 0 THEN NULL ELSE CAST(((bgc_out.n * 20000 + bgc_req.n) // (2 * bgc_req.n)) * 0.01 AS DECIMAL(10,2)) END AS percent_bgc_outstanding,
        bgc_req.n AS total_bgc_required, bgc_out.n AS bgc_still_outstanding,
-       bgc_sub.cumulative_bgc_submissions, bgc_sub.new_bgc_submissions_today, bgc_sub.percent_new_bgc_submissions,
+       bgc_sub.cum AS cumulative_bgc_submissions, bgc_sub.new AS new_bgc_submissions_today, CASE WHEN bgc_sub.cum = 0 THEN NULL ELSE CAST(((bgc_sub.new * 20000 + bgc_sub.cum) // (2 * bgc_sub.cum)) * 0.01 AS DECIMAL(10,2)) END AS percent_new_bgc_submissions,
        train.cumulative_training_completions, train.new_training_completions_today, train.percent_new_training_completions,
        coalesce(mail.training_reminders_sent_today, 0) AS training_reminders_sent_today, coalesce(mail.reg_reminders_sent_today, 0) AS reg_reminders_sent_today, coalesce(mail.bgc_reminders_sent_today, 0) AS bgc_reminders_sent_today, coalesce(mail.verification_codes_sent_today, 0) AS verification_codes_sent_today, coalesce(mail.content_packages_sent_today, 0) AS content_packages_sent_today
 FROM spine

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,14 +30,16 @@ def build_session(master: str = "local[*]", app_name: str = "coachledger", conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``; a job that needs scratch space fails
-    when it is unset rather than falling back to a machine-local folder.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    On a cluster an unset folder is an error, never a machine-local fallback;
+    only a local-mode session gets a fresh temporary folder of its own.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        value = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
