@@ -47,7 +47,7 @@ def typed_with_flag(raw: DataFrame, name: str) -> DataFrame:
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        converted = F.try_cast(F.col(src), field.dataType) if raw.schema[src].dataType != field.dataType else F.col(src)
+        converted = F.col(src).try_cast(field.dataType) if raw.schema[src].dataType != field.dataType else F.col(src)
         cols.append(converted.alias(field.name))
         bad_parts.append(F.col(src).isNotNull() & converted.isNull())
     key = KEY_COLUMNS.get(name)

@@ -12,13 +12,14 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from coachledger.functions.time import parse_instant, parse_report_date
 
 # Options that let spreadsheets and this library read the text back unchanged:
-# quotes doubled inside quoted values, blanks kept, NULL distinct from '',
-# timestamps to the microsecond.
+# quotes doubled inside quoted values, blanks kept, NULL written as an empty
+# field and '' as a quoted empty field (Spark's default), timestamps to the
+# microsecond.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -26,13 +27,15 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# On read a quoted empty field is parsed to a marker and turned back into '',
+# because the reader would otherwise give NULL for both kinds of empty field.
+_EMPTY_MARK = "\u0000empty\u0000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": _EMPTY_MARK}
 
 
 def export_report(df: DataFrame, path: str, fmt: str = "csv") -> int:
@@ -54,9 +57,17 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv") -> int:
 
 def read_report(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:
     """Read an exported report back with the given schema."""
-    if fmt == "csv":
-        return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
-    return spark.read.schema(schema).parquet(path)
+    if fmt != "csv":
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def snapshot_name(
