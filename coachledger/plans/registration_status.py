@@ -82,7 +82,11 @@ def report_rows(
     Internal column names; ``registration_status_report`` applies the display
     names. Test seasons are removed after ranking.
     """
-    labelled = classify_versions(t["registration"], hot_group_rows=hot_group_rows, sample_fraction=sample_fraction)
+    # Forms are hash-partitioned by member once: that partitioning satisfies
+    # both the ranking window (member, season) and the join to the members,
+    # so the wide form rows cross the network once before the final sort.
+    forms = t["registration"].repartition("memberId")
+    labelled = classify_versions(forms, hot_group_rows=hot_group_rows, sample_fraction=sample_fraction)
     prog = checked_broadcast(
         t["program"].select(
             F.col("id").alias("_prog_id"),
@@ -100,16 +104,22 @@ def report_rows(
         .select(F.col("SeasonId").alias("_season"), "SeasonShortName", "ActivationDate", "DefaultStartDate", "DefaultEndDate")
     )
     org = checked_broadcast(t["organization"].select(F.col("OrgId").alias("_org"), "OrgName", "orgStatus"))
-    member = t["org_member"].select(F.col("OrgMemberId"), F.col("PersonId").alias("_member_person"))
+    # Members are resolved to persons first (two narrower activity tables),
+    # then joined to the forms on the member id they are partitioned by.
     person = t["person"].select(
         F.col("PersonId").alias("_person"), "FirstName", "LastName", "LoginUserName", "LoginVerifiedFlag", "lastLoginDate"
     )
+    members = (
+        t["org_member"]
+        .select("OrgMemberId", F.col("PersonId").alias("_member_person"))
+        .join(person, F.col("_member_person") == F.col("_person"))
+        .drop("_member_person", "_person")
+    )
     return (
         labelled.join(prog, F.col("programId") == F.col("_prog_id"))
         .join(season, F.col("seasonId") == F.col("_season"))
         .join(org, F.col("_prog_org") == F.col("_org"))
-        .join(member, F.col("memberId") == F.col("OrgMemberId"))
-        .join(person, F.col("_member_person") == F.col("_person"))
+        .join(members, F.col("memberId") == F.col("OrgMemberId"))
     )
 
 

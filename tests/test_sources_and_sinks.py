@@ -120,7 +120,8 @@ def test_latency_quantiles_within_one_percent_of_rank(spark, root):
         for q, v in ((0.5, got[season].p50_hours), (0.9, got[season].p90_hours)):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if math.isclose(x, v, rel_tol=1e-9, abs_tol=1e-9)]
-            assert ranks and min(abs(k - target) for k in ranks) <= max(0.01 * n, 0), (season, q)
+            allowed = 0 if n <= 100 else 0.01 * n
+            assert ranks and min(abs(k - target) for k in ranks) <= allowed, (season, q)
 
 
 def test_identity_clusters_follow_chains(spark):
