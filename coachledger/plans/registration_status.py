@@ -208,9 +208,27 @@ def recent_inactive_bgc(t: Tables, now: str | Column = config.DEFAULT_NOW) -> Da
     return rows.select(F.col("id").alias("registrationFormId"), "memberId", "seasonId", "bgcStatus", "lastModifiedDate")
 
 
-def scoped_registration_report(t: Tables) -> DataFrame:
-    """Report rows of programs that belong to a league; ranks are those of the whole table."""
-    return report_rows(t).where(F.col("leagueId").isNotNull()).select(
+def scoped_registration_report(
+    t: Tables,
+    seasons: Sequence[int] | None = None,
+    programs: Sequence[int] | None = None,
+    members: Sequence[int] | None = None,
+    leagues: Sequence[int] | None = None,
+    require_league: bool = True,
+) -> DataFrame:
+    """Report rows restricted to chosen seasons, programs, members or leagues.
+
+    By default only programs that belong to a league are kept. The
+    restriction applies after ranking, so ranks and labels are those of the
+    whole table and a kept row may have rn > 1 with its rn = 1 row left out.
+    """
+    rows = report_rows(t)
+    if require_league:
+        rows = rows.where(F.col("leagueId").isNotNull())
+    for col, values in (("seasonId", seasons), ("programId", programs), ("memberId", members), ("leagueId", leagues)):
+        if values is not None:
+            rows = rows.where(F.col(col).isin(list(values)))
+    return rows.select(
         F.col("id").alias("registrationFormId"), "programId", "leagueId", "rn", "regStatusDupIndicator", "bgcStatusDupIndicator"
     )
 

@@ -251,10 +251,9 @@ def _window_messages(t: Tables, window: ReportWindow, types: Sequence[str]) -> D
 
 
 def _message_counts_by_address(messages: DataFrame, types: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Five counts per normalized recipient; repeated log rows count again."""
-    return messages.groupBy(match_key("toEmail").alias("_addr")).agg(
-        *[F.count_if(text_equals("emailType", v)).cast("bigint").alias(n) for v, n in zip(types, names, strict=True)]
-    )
+    """One count per message type and normalized recipient; repeated log rows count again."""
+    keyed = messages.select(match_key("toEmail").alias("_addr"), match_key("emailType").alias("_type"))
+    return pivot_counts(keyed, ["_addr"], F.col("_type"), [v.lower() for v in types], names)
 
 
 def _members_of_known_orgs(t: Tables) -> DataFrame:

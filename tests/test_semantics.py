@@ -309,3 +309,45 @@ def test_report_window_contains_is_inclusive(spark):
     w = report_window(dt.date(2026, 1, 11))
     df = spark.createDataFrame([(ts("2026-01-11 05:00:00"),), (None,)], "t timestamp_ntz")
     assert [r.c for r in df.select(w.contains(F.col("t")).alias("c")).collect()] == [True, None]
+
+
+# ---------------------------------------------------------------- order and scope
+
+
+def test_weekly_report_order(spark, root):
+    from coachledger import queries
+
+    rows = queries.season_activity_report(spark, root).select("OrgName", "reg_still_outstanding").collect()
+    keys = [((r.OrgName or "").rstrip(" ").lower() if r.OrgName is not None else None, r.reg_still_outstanding) for r in rows]
+    for (name_a, out_a), (name_b, out_b) in zip(keys, keys[1:]):
+        if name_a is None or name_b is None:
+            assert name_a is None or name_b is not None
+            continue
+        assert name_a <= name_b
+        if name_a == name_b and out_a is not None and out_b is not None:
+            assert out_a >= out_b
+        if name_a == name_b and out_a is None:
+            assert out_b is None
+
+
+def test_status_report_order(spark, root):
+    from coachledger import queries
+
+    times = [r.LastModifiedDateEastern for r in queries.registration_status_report(spark, root).select("LastModifiedDateEastern").collect()]
+    present = [x for x in times if x is not None]
+    assert present == sorted(present, reverse=True)
+    assert times[: len(present)] == present
+
+
+def test_scope_keeps_whole_table_ranks(spark):
+    forms = [
+        {"id": 1, "memberId": 70, "seasonId": 100, "programId": 10, "lastModifiedDate": ts("2026-01-01 00:00:00"), "active": True},
+        {"id": 2, "memberId": 70, "seasonId": 100, "programId": 11, "lastModifiedDate": ts("2026-01-02 00:00:00"), "active": True},
+    ]
+    world = _status_world(forms)
+    world["program"] = [{"id": 10, "orgId": 1, "leagueId": 5}, {"id": 11, "orgId": 1}]
+    t = make_tables(spark, **world)
+    rows = rs.scoped_registration_report(t).collect()
+    assert [(r.registrationFormId, r.rn, r.regStatusDupIndicator) for r in rows] == [(1, 2, "OLD_ACTIVE_ANOMALY")]
+    assert rs.scoped_registration_report(t, members=[71], require_league=False).count() == 0
+    assert rs.scoped_registration_report(t, programs=[11], require_league=False).collect()[0].rn == 1
