@@ -134,12 +134,6 @@ def first_report_date_covering(ts: Column, zone: str = config.REPORT_ZONE) -> Co
     return F.when(local == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1))
 
 
-def last_report_date_covering(ts: Column, zone: str = config.REPORT_ZONE, days: int = config.WINDOW_DAYS) -> Column:
-    """Latest report date whose week (7 days and 1 second) still starts at or before ``ts``."""
-    local = to_local(ts, zone)
-    return F.date_add(F.to_date(F.timestamp_add("SECOND", F.lit(config.WINDOW_EXTRA_SECONDS), local)), days)
-
-
 def as_instant(ntz: Column) -> Column:
     """A ``timestamp`` (instant) whose UTC rendering equals the ``timestamp_ntz`` value.
 

@@ -21,9 +21,9 @@ from coachledger.functions.time import (
     eastern_date,
     expiry_status,
     first_report_date_covering,
-    last_report_date_covering,
     parse_report_date,
     timestamp_literal,
+    to_local,
 )
 from coachledger.operators.graph import connected_components
 from coachledger.operators.joins import checked_broadcast
@@ -224,11 +224,13 @@ def reg_submissions_history(
 ) -> DataFrame:
     """Weekly submission metrics on both tracks for every report date in a range.
 
-    Each submission lands in the at most eight weeks that contain it (a
-    bounded explode), giving ``new``; ``cumulative`` is a running sum over
-    report dates of the submissions first covered on each date. Everything
-    is grouped rather than joined, so NULL keys stay group values and no
-    report date is crossed with the data.
+    Each submission is counted once, on the first report date whose week end
+    covers it. A week is 7 days and 1 second, so report date D's new count is
+    the submissions first covered on D-6 .. D, plus those first covered on
+    D-7 that fell in the last second before that midnight (the second two
+    weeks share). Both are range-window sums over per-day counts, and the
+    cumulative count is a running sum, so no submission is copied per week
+    and no report date is crossed with the data.
     """
     d0, d1 = parse_report_date(first_date), parse_report_date(last_date)
     lo, hi = F.lit(d0.isoformat()).cast("date"), F.lit(d1.isoformat()).cast("date")
@@ -236,32 +238,37 @@ def reg_submissions_history(
     last_end = F.convert_timezone(F.lit(zone), F.lit(config.UTC), hi.cast("timestamp_ntz"))
     ev = track_events(t["registration"]).where(F.col("ts") <= last_end)
 
-    arrival = F.greatest(first_report_date_covering(F.col("ts"), zone), lo)
-    last_week = F.least(last_report_date_covering(F.col("ts"), zone), hi)
-    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    in_weeks = ev.select(
-        *keys,
-        F.explode(F.when(arrival <= last_week, F.sequence(arrival, last_week))).alias("report_date"),
-        one.alias("_new"),
-        zero.alias("_arr"),
+    cover = first_report_date_covering(F.col("ts"), zone)
+    local = to_local(F.col("ts"), zone)
+    # The shared second: within one second before the covering date's midnight.
+    in_shared_second = F.timestamp_add("SECOND", F.lit(config.WINDOW_EXTRA_SECONDS), local) >= cover.cast("timestamp_ntz")
+    # Submissions older than any week in the range only feed the running sum.
+    floor = F.date_sub(lo, config.WINDOW_DAYS + 1)
+    day = F.greatest(cover, floor)
+    zero = F.lit(0).cast("bigint")
+    per_day = ev.groupBy(*keys, day.alias("report_date")).agg(
+        F.count(F.lit(1)).alias("_arr"), F.count_if(in_shared_second & (cover > floor)).cast("bigint").alias("_edge")
     )
-    arrivals = ev.select(*keys, arrival.alias("report_date"), zero.alias("_new"), one.alias("_arr"))
-    per_date = in_weeks.unionByName(arrivals).groupBy(*keys, "report_date").agg(
-        F.sum("_new").alias("_new"), F.sum("_arr").alias("_arr")
-    )
-    # Every report date from a group's first arrival on, so the running sum has a row per date.
+    # A row for every report date from a group's first submission, so every date gets its sums.
     grid = (
-        per_date.where(F.col("_arr") > 0)
-        .groupBy(*keys)
+        per_day.groupBy(*keys)
         .agg(F.min("report_date").alias("_from"))
-        .select(*keys, F.explode(F.sequence(F.col("_from"), hi)).alias("report_date"), zero.alias("_new"), zero.alias("_arr"))
+        .select(*keys, F.explode(F.sequence(F.col("_from"), hi)).alias("report_date"), zero.alias("_arr"), zero.alias("_edge"))
+    )
+    filled = per_day.unionByName(grid).groupBy(*keys, "report_date").agg(
+        F.sum("_arr").alias("_arr"), F.sum("_edge").alias("_edge")
+    )
+    by_day = Window.partitionBy(*keys).orderBy(F.unix_date("report_date"))
+    week = by_day.rangeBetween(-(config.WINDOW_DAYS - 1), 0)
+    shared = by_day.rangeBetween(-config.WINDOW_DAYS, -config.WINDOW_DAYS)
+    out = filled.select(
+        "report_date", *keys,
+        F.sum("_arr").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("cumulative"),
+        (F.sum("_arr").over(week) + F.coalesce(F.sum("_edge").over(shared), zero)).cast("bigint").alias("new"),
     )
-    filled = per_date.unionByName(grid).groupBy(*keys, "report_date").agg(
-        F.sum("_new").cast("bigint").alias("new"), F.sum("_arr").alias("_arr")
+    return out.where((F.col("report_date") >= lo) & (F.col("cumulative") > 0)).select(
+        "report_date", "track", "seasonId", "programId", "cumulative", "new"
     )
-    running = Window.partitionBy(*keys).orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
-    out = filled.withColumn("cumulative", F.sum("_arr").over(running).cast("bigint"))
-    return out.where(F.col("cumulative") > 0).select("report_date", "track", "seasonId", "programId", "cumulative", "new")
 
 
 def window_only_metrics(t: Tables, window: ReportWindow) -> DataFrame:
