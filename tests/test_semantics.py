@@ -1,4 +1,7 @@
-"""Hand-built cases for the reports' boundary, NULL, text, ranking and time-zone rules."""
+"""Hand-built cases for the reports' boundary, NULL, text, ranking and time-zone rules.
+
+All names, addresses and ids in these tables are made up for the tests.
+"""
 
 from __future__ import annotations
 
