@@ -356,3 +356,50 @@ def person_identity_clusters(t: Tables) -> DataFrame:
     ).select("PersonId", match_key("ContactValue").alias("key"))
     logins = people.where(F.col("LoginUserName").isNotNull()).select("PersonId", match_key("LoginUserName").alias("key"))
     return connected_components(nodes, emails.unionByName(logins))
+
+
+def training_progress(t: Tables) -> DataFrame:
+    """Per season: counted course rows, those completed, those still open, and both shares.
+
+    Completion is the status alone (a completed row without a completion
+    time still counts); repeated rows count again.
+    """
+    counted = t["coach_class"].where(F.col("CourseId").isin(list(config.COUNTED_COURSES)))
+    done = text_equals("OverallStatusId", config.COMPLETED_STATUS)
+    per_season = counted.groupBy("seasonId").agg(
+        F.count(F.lit(1)).alias("course_rows"), F.count_if(done).cast("bigint").alias("completed_rows")
+    )
+    open_rows = F.col("course_rows") - F.col("completed_rows")
+    return per_season.select(
+        "seasonId",
+        "course_rows",
+        "completed_rows",
+        open_rows.alias("outstanding_rows"),
+        percent(F.col("completed_rows"), F.col("course_rows")).alias("percent_completed"),
+        percent(open_rows, F.col("course_rows")).alias("percent_outstanding"),
+    )
+
+
+def form_provision_rates(t: Tables) -> DataFrame:
+    """Per season and track: forms with the track's flag set, those handed in, and the share.
+
+    A form is handed in when it has a submission time or a satisfied status
+    (ignoring case and trailing blanks). Both tracks come from one scan.
+    """
+    tracks = F.array(
+        *[
+            F.when(
+                F.col(flag),
+                F.struct(
+                    F.lit(track).alias("track"),
+                    (F.col(ts).isNotNull() | text_in(status, satisfied)).alias("provided"),
+                ),
+            )
+            for track, (flag, ts, status, satisfied) in TRACKS.items()
+        ]
+    )
+    rows = t["registration"].select("seasonId", F.explode(tracks).alias("_t")).where(F.col("_t").isNotNull())
+    per = rows.groupBy("seasonId", F.col("_t.track").alias("track")).agg(
+        F.count(F.lit(1)).alias("forms"), F.count_if(F.col("_t.provided")).cast("bigint").alias("provided")
+    )
+    return per.select("seasonId", "track", "forms", "provided", percent(F.col("provided"), F.col("forms")).alias("percent_provided"))

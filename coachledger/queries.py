@@ -214,6 +214,14 @@ def multi_program_seasons(spark: SparkSession, root: str) -> DataFrame:
     return dg.multi_program_seasons(read_tables(spark, root, ["registration", "season"]))
 
 
+def training_progress(spark: SparkSession, root: str) -> DataFrame:
+    return dg.training_progress(read_tables(spark, root, ["coach_class"]))
+
+
+def form_provision_rates(spark: SparkSession, root: str) -> DataFrame:
+    return dg.form_provision_rates(read_tables(spark, root, ["registration"]))
+
+
 def person_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return dg.person_identity_clusters(read_tables(spark, root, ["person", "contact_method"]))
 
