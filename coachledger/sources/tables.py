@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coachledger.schemas import SCHEMAS, TABLE_NAMES
+from coachledger.schemas import KEY_COLUMNS, SCHEMAS, TABLE_NAMES
 
 
 def table_path(root: str, name: str) -> str:
@@ -76,6 +76,42 @@ def read_jdbc_table(
     return conform(df, name)
 
 
+# Numeric column each table is split on for parallel database reads: the key
+# where the table has one, else the column it is most often joined on.
+JDBC_SPLIT_COLUMNS = {**KEY_COLUMNS, "program_subscription": "programId", "coach_class": "SeasonAssignId"}
+
+
+def key_bounds(spark: SparkSession, url: str, table: str, column: str, options: Mapping[str, str] | None = None) -> tuple[int, int]:
+    """Smallest and largest value of ``column`` in ``table``, from one aggregate query."""
+    reader = spark.read.format("jdbc").option("url", url)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    row = reader.option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").load().collect()[0]
+    return int(row[0] or 0), int(row[1] or 0)
+
+
+def read_jdbc_tables(
+    spark: SparkSession,
+    url: str,
+    tables: Mapping[str, str],
+    num_partitions: int,
+    options: Mapping[str, str] | None = None,
+) -> dict[str, DataFrame]:
+    """The source tables from the database, each read in ``num_partitions`` parallel key ranges.
+
+    ``tables`` maps each table name to its name in the database. Ranges are
+    cut between the split column's smallest and largest values, so every
+    task reads one slice and rows outside the bounds still land in the end
+    slices.
+    """
+    out = {}
+    for name, db_table in tables.items():
+        column = JDBC_SPLIT_COLUMNS[name]
+        lo, hi = key_bounds(spark, url, db_table, column, options)
+        out[name] = read_jdbc_table(spark, url, db_table, name, column, lo, max(hi, lo + 1), num_partitions, options)
+    return out
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select a table's columns in schema order, cast to the schema's types.
 
