@@ -31,54 +31,67 @@ def _window():
 
 
 def season_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly report: one row per live season, active tier and director contact, 46 metric columns."""
     return sa.season_activity_report(read_tables(spark, root))
 
 
 def season_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Live seasons with their program, active service tiers, organization, league and entry link."""
     return sa.season_spine(read_tables(spark, root, ["program", "season", "program_subscription", "organization"]))
 
 
 def director_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Each organization director's name, active primary e-mails and joined active phone numbers."""
     return sa.director_contacts(read_tables(spark, root, ["person_object_role", "person", "contact_method", "organization"]))
 
 
 def live_season_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Contact sheet: every live, subscribed season with its director contacts, without metrics."""
     return sa.live_season_directory(read_tables(spark, root))
 
 
 def phone_list_per_person(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's active phone numbers, sorted and joined into one text value."""
     return sa.phone_list_per_person(read_tables(spark, root, ["contact_method"]))
 
 
 def coach_associations(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: coach role grants up to the week's end, those within the week, and their share."""
     return sa.coach_associations(read_tables(spark, root, ["person_object_role", "division", "season"]), _window())
 
 
 def reg_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and program: registration forms submitted up to the week's end, within it, and the share."""
     return sa.submissions(read_tables(spark, root, ["registration"]), _window(), "reg")
 
 
 def bgc_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and program: background-check forms submitted up to the week's end, within it, and the share."""
     return sa.submissions(read_tables(spark, root, ["registration"]), _window(), "bgc")
 
 
 def reg_required(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and program: registration forms required that were created within the week."""
     return sa.required(read_tables(spark, root, ["registration"]), _window(), "reg")
 
 
 def bgc_required(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and program: background-check forms required that were created within the week."""
     return sa.required(read_tables(spark, root, ["registration"]), _window(), "bgc")
 
 
 def reg_outstanding(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and program: week-created registration forms still open, and their share of required."""
     return sa.outstanding(read_tables(spark, root, ["registration"]), _window(), "reg")
 
 
 def bgc_outstanding(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and program: week-created background-check forms still open, and their share of required."""
     return sa.outstanding(read_tables(spark, root, ["registration"]), _window(), "bgc")
 
 
 def training_completions(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: counted courses completed up to the week's end, within it, and the share."""
     return sa.training_completions(read_tables(spark, root, ["coach_class"]), _window())
 
 
@@ -86,23 +99,28 @@ _MAIL_TABLES = ["email_log", "contact_method", "org_member", "person_object_role
 
 
 def email_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Week reminder and code e-mails per organization and season, through contact, membership and coach role."""
     return sa.email_activity(read_tables(spark, root, _MAIL_TABLES), _window())
 
 
 def email_activity_first_role(spark: SparkSession, root: str) -> DataFrame:
+    """As email_activity, crediting each membership's first undeleted role only."""
     return sa.email_activity_first_role(read_tables(spark, root, _MAIL_TABLES), _window())
 
 
 def email_by_login(spark: SparkSession, root: str) -> DataFrame:
+    """As email_activity, matching recipients to login names instead of contact rows."""
     tables = ["email_log", "person", "org_member", "person_object_role", "division", "season", "organization"]
     return sa.email_by_login(read_tables(spark, root, tables), _window())
 
 
 def first_role_per_member(spark: SparkSession, root: str) -> DataFrame:
+    """Each membership's undeleted role grant with the smallest id."""
     return sa.first_role_per_member(read_tables(spark, root, ["person_object_role"]))
 
 
 def unattributed_emails(spark: SparkSession, root: str) -> DataFrame:
+    """Week messages whose recipient matches no e-mail contact, per message type."""
     return sa.unattributed_emails(read_tables(spark, root, ["email_log", "contact_method"]), _window())
 
 
@@ -113,39 +131,48 @@ _STATUS_TABLES = ["registration", "program", "season", "org_member", "person", "
 
 
 def registration_status_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every form version outside test seasons, ranked and labelled, with lookups and Eastern times."""
     return rs.registration_status_report(read_tables(spark, root, _STATUS_TABLES))
 
 
 def classify_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every form version's rank per member and season and its label on each track."""
     out = rs.classify_versions(read_table(spark, root, "registration"))
     return out.select("id", "memberId", "seasonId", "rn", "regStatusDupIndicator", "bgcStatusDupIndicator")
 
 
 def latest_form_per_member_season(spark: SparkSession, root: str) -> DataFrame:
+    """The newest form version per member and season, with the number of versions."""
     return rs.latest_form_per_member_season(read_tables(spark, root, ["registration"]))
 
 
 def form_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Status report rows per program, season and organization name."""
     return rs.form_counts(read_tables(spark, root, _STATUS_TABLES))
 
 
 def version_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Status report rows where an older version is still active on either track."""
     return rs.version_anomalies(read_tables(spark, root, _STATUS_TABLES))
 
 
 def deep_history(spark: SparkSession, root: str) -> DataFrame:
+    """Status report rows ranked beyond the second version."""
     return rs.deep_history(read_tables(spark, root, _STATUS_TABLES))
 
 
 def recent_inactive_bgc(spark: SparkSession, root: str) -> DataFrame:
+    """Status report rows with an inactive background-check track changed within the last day."""
     return rs.recent_inactive_bgc(read_tables(spark, root, _STATUS_TABLES))
 
 
 def scoped_registration_report(spark: SparkSession, root: str) -> DataFrame:
+    """Status report rows of programs that belong to a league, ranked over the whole table."""
     return rs.scoped_registration_report(read_tables(spark, root, _STATUS_TABLES))
 
 
 def orphan_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Forms that drop out of the status report, with which reference does not resolve."""
     return rs.orphan_registrations(read_tables(spark, root, _STATUS_TABLES))
 
 
@@ -153,76 +180,94 @@ def orphan_registrations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_contact_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail addresses held by more than one person."""
     return dg.shared_contact_addresses(read_tables(spark, root, ["contact_method"]))
 
 
 def daily_email_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per Eastern calendar day and message type."""
     return dg.daily_email_volume(read_tables(spark, root, ["email_log"]))
 
 
 def daily_submission_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Form submissions per Eastern calendar day, track and season."""
     return dg.daily_submission_counts(read_tables(spark, root, ["registration"]))
 
 
 def repeated_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Message log ids occurring more than once, and whether their rows are identical."""
     return dg.repeated_log_lines(read_tables(spark, root, ["email_log"]))
 
 
 def organizations_without_director(spark: SparkSession, root: str) -> DataFrame:
+    """Organizations with live, subscribed seasons but no director on record."""
     tables = ["organization", "program", "program_subscription", "season", "person_object_role"]
     return dg.organizations_without_director(read_tables(spark, root, tables))
 
 
 def distinct_coaches_per_season(spark: SparkSession, root: str) -> DataFrame:
+    """Coach role rows per season next to distinct members and persons."""
     return dg.distinct_coaches_per_season(read_tables(spark, root, ["person_object_role", "division", "season"]))
 
 
 def approx_distinct_coaches_per_season(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimate of distinct coach members per season."""
     return dg.approx_distinct_coaches_per_season(read_tables(spark, root, ["person_object_role", "division", "season"]))
 
 
 def approx_submission_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of creation-to-submission hours per season."""
     return dg.approx_submission_latency_quantiles(read_tables(spark, root, ["registration"]))
 
 
 def coach_compliance_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per member and season: the latest form's state on both tracks and counted courses completed."""
     return dg.coach_compliance_status(read_tables(spark, root, ["registration", "coach_class"]))
 
 
 def season_expiry_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each season's status against the clock, with test and weekly-report flags."""
     return dg.season_expiry_status(read_tables(spark, root, ["season"]))
 
 
 def window_only_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Week-only counts for associations, both submission tracks and training completions."""
     tables = ["person_object_role", "division", "season", "registration", "coach_class"]
     return dg.window_only_metrics(read_tables(spark, root, tables), _window())
 
 
 def reg_submissions_history(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly submission metrics on both tracks for every report date in a range."""
     return dg.reg_submissions_history(read_tables(spark, root, ["registration"]))
 
 
 def outstanding_form_list(spark: SparkSession, root: str) -> DataFrame:
+    """Week-created forms still outstanding, per form and track, with the member's name and login."""
     return dg.outstanding_form_list(read_tables(spark, root, ["registration", "org_member", "person"]), _window())
 
 
 def season_backlog_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per live season: week-created required and outstanding forms on both tracks, summed over programs."""
     return dg.season_backlog_summary(read_tables(spark, root, ["registration", "season"]), _window())
 
 
 def multi_program_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Seasons whose forms carry more than one program id."""
     return dg.multi_program_seasons(read_tables(spark, root, ["registration", "season"]))
 
 
 def training_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: counted course rows, completed and still open, with both shares."""
     return dg.training_progress(read_tables(spark, root, ["coach_class"]))
 
 
 def form_provision_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and track: flagged forms, those handed in, and the share provided."""
     return dg.form_provision_rates(read_tables(spark, root, ["registration"]))
 
 
 def person_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Persons linked by shared e-mail addresses or logins, grouped into clusters."""
     return dg.person_identity_clusters(read_tables(spark, root, ["person", "contact_method"]))
 
 
@@ -230,19 +275,23 @@ def person_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_activity_daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """Build the weekly report for the previous Eastern day and store it as a dated snapshot."""
     return jobs.season_activity_daily_run(spark, read_tables(spark, root), run_dir(spark, "snapshots"))
 
 
 def registration_status_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the status report now and store it as a snapshot dated with today's UTC date."""
     return jobs.registration_status_run(spark, read_tables(spark, root, _STATUS_TABLES), run_dir(spark, "snapshots"))
 
 
 def dated_sql_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the stored weekly form SQL report with its report date bound as a typed parameter."""
     tables = read_tables(spark, root, ["registration", "season", "program", "organization"])
     return jobs.dated_sql_report(spark, tables, jobs.stored_report("weekly_form_activity"))
 
 
 def ad_hoc_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run report SQL text over the registered tables and save it as a dated, prefixed snapshot."""
     tables = read_tables(spark, root, ["registration", "season", "program", "organization"])
     return jobs.ad_hoc_report_run(
         spark, tables, jobs.stored_report("weekly_form_activity"), run_dir(spark, "snapshots"),
@@ -251,15 +300,18 @@ def ad_hoc_report_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dated_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
+    """Store the season table as a dated snapshot, replacing an earlier one of the same name."""
     return jobs.dated_snapshot_export(spark, read_table(spark, root, "season"), run_dir(spark, "snapshots"))
 
 
 def csv_export_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Export the message log as delimited text with a header and read it back unchanged."""
     path = run_dir(spark, "exports") + "/email_log"
     return jobs.csv_export_roundtrip(spark, read_table(spark, root, "email_log"), "email_log", path)
 
 
 def source_table_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Load the twelve extracts with explicit schemas, quarantine bad rows, write clean tables."""
     return extract_tables(spark, root, run_dir(spark, "extract"))
 
 
@@ -279,24 +331,28 @@ def _finish(spark: SparkSession, query, table) -> DataFrame:
 
 
 def streaming_email_volume_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream: distinct logged messages per Eastern day and type."""
     ckpt, out = _stream_dirs(spark, "email_volume")
     q, table = stream.email_volume_dedup(spark, stream_source(root, "email_log"), ckpt, out)
     return _finish(spark, q, table)
 
 
 def streaming_submission_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream: submissions per Eastern day, track and season."""
     ckpt, out = _stream_dirs(spark, "submissions")
     q, table = stream.submission_counts(spark, stream_source(root, "registration"), ckpt, out)
     return _finish(spark, q, table)
 
 
 def streaming_latest_form_version(spark: SparkSession, root: str) -> DataFrame:
+    """Stream: current-state table of the newest form version per member and season."""
     ckpt, out = _stream_dirs(spark, "latest_form")
     q, table = stream.latest_form_version(spark, stream_source(root, "registration"), ckpt, out)
     return _finish(spark, q, table)
 
 
 def streaming_email_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Stream: attributed reminder and code messages per Eastern day, organization and season."""
     ckpt, out = _stream_dirs(spark, "email_activity")
     tables = read_tables(spark, root, ["contact_method", "org_member", "person_object_role", "division", "season", "organization"])
     q, table = stream.email_activity(spark, tables, stream_source(root, "email_log"), ckpt, out, out + "_weights")
