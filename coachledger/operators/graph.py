@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coachledger.operators.joins import skew_safe_join
 from coachledger.session import shared_dir
 
 
@@ -28,7 +29,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "Person
     labels = nodes.select(node).where(F.col(node).isNotNull()).distinct().withColumn("label", F.col(node)).checkpoint()
     for _ in range(max_rounds):
         key_min = links.join(labels, node).groupBy(key).agg(F.min("label").alias("_key_label"))
-        offered = links.join(key_min, key).groupBy(node).agg(F.min("_key_label").alias("_offer"))
+        # A key shared by many persons (a shared inbox) meets its one label row by broadcast.
+        offered = skew_safe_join(links, key_min, key).groupBy(node).agg(F.min("_key_label").alias("_offer"))
         stepped = labels.join(offered, node, "left").select(
             node, F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")
         )

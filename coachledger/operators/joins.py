@@ -41,3 +41,42 @@ def checked_broadcast(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS)
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     """Join condition where NULL matches NULL on every key pair (NULL is a group value)."""
     return reduce(lambda a, b: a & b, [left[lk].eqNullSafe(right[rk]) for lk, rk in pairs])
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int, sample_fraction: float = 0.01, seed: int = 11) -> DataFrame:
+    """Values of ``key`` estimated, from a sample, to occur in more than ``hot_rows`` rows of ``df``.
+
+    There can be at most (rows of df) / ``hot_rows`` of them.
+    """
+    sample = df.select(key).where(F.col(key).isNotNull())
+    if sample_fraction < 1.0:
+        sample = sample.sample(withReplacement=False, fraction=sample_fraction, seed=seed)
+    threshold = max(1.0, hot_rows * sample_fraction)
+    return sample.groupBy(key).count().where(F.col("count") >= F.lit(threshold)).select(key)
+
+
+def skew_safe_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    hot_rows: int = config.HOT_GROUP_ROWS,
+    sample_fraction: float = 0.01,
+) -> DataFrame:
+    """Inner equi-join on ``key`` that never sends a hot key of ``big`` to one task.
+
+    Rows of ``big`` whose key is hot meet the matching rows of ``small`` through
+    a broadcast (map side, so the hot key stays spread over ``big``'s own
+    partitions); all other rows take the ordinary shuffle join. The broadcast
+    part is used only while its measured size is under the broadcast bound;
+    past it the whole join is left to the planner and adaptive skew handling.
+    """
+    hot = hot_keys(big, key, hot_rows, sample_fraction)
+    if measured_rows(hot) == 0:
+        return big.join(small, key)
+    marks = F.broadcast(hot)
+    small_hot = small.join(marks, key, "left_semi")
+    if measured_rows(small_hot) > config.BROADCAST_MAX_ROWS:
+        return big.join(small, key)
+    hot_part = big.join(marks, key, "left_semi").join(F.broadcast(small_hot), key)
+    rest = big.join(marks, key, "left_anti").join(small.join(marks, key, "left_anti"), key)
+    return hot_part.unionByName(rest)

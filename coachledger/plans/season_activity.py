@@ -18,7 +18,7 @@ from coachledger import config
 from coachledger.functions.numeric import percent, zero_if_null
 from coachledger.functions.text import match_key, text_equals, text_in, text_not_in
 from coachledger.functions.time import ReportWindow, report_window, timestamp_literal
-from coachledger.operators.joins import checked_broadcast
+from coachledger.operators.joins import checked_broadcast, skew_safe_join
 from coachledger.operators.metrics import backlog_counts, period_metrics, pivot_counts, sorted_join
 from coachledger.operators.ranking import first_per_group
 
@@ -280,9 +280,10 @@ def _per_person_from_contacts(t: Tables, per_addr: DataFrame, names: Sequence[st
     contacts = t["contact_method"].where(
         text_in("ContactTypeId", config.ATTRIBUTION_EMAIL_TYPES) & F.col("ContactValue").isNotNull()
     ).select("PersonId", match_key("ContactValue").alias("_addr"))
-    # Contacts stream on the left; a shared inbox holding many contact rows
-    # meets exactly one pre-aggregated row on the right.
-    return contacts.join(per_addr, "_addr").groupBy("PersonId").agg(*[F.sum(n).alias(n) for n in names])
+    # A shared inbox may hold a large share of all contact rows: its rows meet
+    # their single pre-aggregated address row through a broadcast instead of
+    # landing in one shuffle task.
+    return skew_safe_join(contacts, per_addr, "_addr").groupBy("PersonId").agg(*[F.sum(n).alias(n) for n in names])
 
 
 def _coach_seasons_by_member(roles: DataFrame, t: Tables) -> DataFrame:

@@ -86,3 +86,18 @@ def test_new_never_exceeds_cumulative_and_outstanding_never_exceeds_required(spa
         b = sa.backlog(t, w, track)
         assert b.where(F.col(f"{track}_still_outstanding") > F.col(f"total_{track}_required")).count() == 0
     assert sa.training_completions(t, w).where(F.col("new_training_completions_today") > F.col("cumulative_training_completions")).count() == 0
+
+
+def test_skew_safe_join_matches_a_plain_join(spark, root):
+    from coachledger.functions.text import match_key
+    from coachledger.operators.joins import skew_safe_join
+
+    contacts = read_table(spark, root, "contact_method").select("PersonId", match_key("ContactValue").alias("_addr"))
+    per_addr = (
+        read_table(spark, root, "email_log").groupBy(match_key("toEmail").alias("_addr")).agg(F.count("*").alias("n"))
+    )
+    plain = contacts.join(per_addr, "_addr")
+    split = skew_safe_join(contacts, per_addr, "_addr", hot_rows=3, sample_fraction=1.0)
+    assert "BroadcastHashJoin" in plan_text(split)
+    cols = ["_addr", "PersonId", "n"]
+    assert rows_of(plain.select(*cols)) == rows_of(split.select(*cols))
