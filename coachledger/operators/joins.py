@@ -43,16 +43,27 @@ def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, s
     return reduce(lambda a, b: a & b, [left[lk].eqNullSafe(right[rk]) for lk, rk in pairs])
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int, sample_fraction: float = 0.01, seed: int = 11) -> DataFrame:
-    """Values of ``key`` estimated, from a sample, to occur in more than ``hot_rows`` rows of ``df``.
+def hot_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    hot_rows: int,
+    sample_fraction: float = 0.01,
+    seed: int = 11,
+    keep_nulls: bool = False,
+) -> DataFrame:
+    """Key values estimated, from a sample, to occur in more than ``hot_rows`` rows of ``df``.
 
-    There can be at most (rows of df) / ``hot_rows`` of them.
+    There can be at most (rows of df) / ``hot_rows`` of them. With
+    ``keep_nulls`` a NULL key value counts as a group of its own (as in
+    grouping); otherwise rows with a NULL key are left out (as in joining).
     """
-    sample = df.select(key).where(F.col(key).isNotNull())
+    sample = df.select(*keys)
+    if not keep_nulls:
+        sample = sample.dropna(how="any")
     if sample_fraction < 1.0:
         sample = sample.sample(withReplacement=False, fraction=sample_fraction, seed=seed)
     threshold = max(1.0, hot_rows * sample_fraction)
-    return sample.groupBy(key).count().where(F.col("count") >= F.lit(threshold)).select(key)
+    return sample.groupBy(*keys).count().where(F.col("count") >= F.lit(threshold)).select(*keys)
 
 
 def skew_safe_join(
@@ -70,7 +81,7 @@ def skew_safe_join(
     part is used only while its measured size is under the broadcast bound;
     past it the whole join is left to the planner and adaptive skew handling.
     """
-    hot = hot_keys(big, key, hot_rows, sample_fraction)
+    hot = hot_keys(big, [key], hot_rows, sample_fraction)
     if measured_rows(hot) == 0:
         return big.join(small, key)
     marks = F.broadcast(hot)

@@ -22,15 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachledger import config
-from coachledger.operators.joins import measured_rows, null_safe_on
-
-
-def _hot_keys(df: DataFrame, keys: Sequence[str], hot_group_rows: int, sample_fraction: float, seed: int) -> DataFrame:
-    sample = df.select(*keys)
-    if sample_fraction < 1.0:
-        sample = sample.sample(withReplacement=False, fraction=sample_fraction, seed=seed)
-    threshold = max(1.0, hot_group_rows * sample_fraction)
-    return sample.groupBy(*keys).count().where(F.col("count") >= F.lit(threshold)).select(*keys)
+from coachledger.operators.joins import hot_keys, measured_rows, null_safe_on
 
 
 def rank_within_groups(
@@ -48,7 +40,7 @@ def rank_within_groups(
     group (end it with a unique column) for the numbers to be reproducible.
     """
     window = Window.partitionBy(*keys).orderBy(*order)
-    hot = _hot_keys(df, keys, hot_group_rows, sample_fraction, seed)
+    hot = hot_keys(df, keys, hot_group_rows, sample_fraction, seed, keep_nulls=True)
     hot_count = measured_rows(hot)
     if hot_count == 0:
         return df.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
