@@ -101,3 +101,17 @@ def test_skew_safe_join_matches_a_plain_join(spark, root):
     assert "BroadcastHashJoin" in plan_text(split)
     cols = ["_addr", "PersonId", "n"]
     assert rows_of(plain.select(*cols)) == rows_of(split.select(*cols))
+
+
+def test_hot_null_group_with_tied_timestamps_ranks_like_a_plain_window(spark):
+    # Hand-built versions: a NULL season holding most rows, ties and NULL times inside it, and a small group.
+    rows = [(i, None, None if i % 5 == 0 else f"2026-01-0{1 + i % 3} 10:00:00") for i in range(1, 41)]
+    rows += [(100 + i, 7, "2026-01-02 09:00:00") for i in range(3)]
+    forms = spark.createDataFrame(rows, "id int, seasonId int, ts string").withColumn("ts", F.to_timestamp("ts"))
+    order = latest_first_order("ts", "id")
+    plain = rank_within_groups(forms, ["seasonId"], order, hot_group_rows=10**12)
+    split = rank_within_groups(forms, ["seasonId"], order, hot_group_rows=10, sample_fraction=1.0)
+    assert "rangepartitioning" in plan_text(split).lower()
+    assert rows_of(plain.select("id", "rn")) == rows_of(split.select("id", "rn"))
+    nulls_last = split.where(F.col("seasonId").isNull() & F.col("ts").isNull()).agg(F.min("rn")).first()[0]
+    assert nulls_last == 33
