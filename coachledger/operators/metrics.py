@@ -80,18 +80,30 @@ def pivot_counts(
     return df.groupBy(*keys).agg(*aggs)
 
 
-def sorted_join(values: Column, sep: str = ", ") -> Column:
-    """Aggregate: non-NULL values sorted ascending by code point, joined by ``sep``.
+def repeat_counts(df: DataFrame, keys: Sequence[str], value: str, flags: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``df`` counted per ``keys``, ``value`` and ``flags`` (column ``_repeats``).
 
-    Repeats are kept; a group whose values are all NULL gives NULL.
+    The first step of the sorted-join aggregates below: repeats collapse on
+    the map side, so a group holding many copies of a value sends it through
+    the shuffle once with its count instead of once per row.
     """
-    collected = F.array_sort(F.collect_list(values))
-    return F.when(F.size(collected) > 0, F.array_join(collected, sep))
+    return df.groupBy(*keys, value, *flags).agg(F.count(F.lit(1)).alias("_repeats"))
+
+
+def sorted_join(values: Column, repeats: str = "_repeats", sep: str = ", ") -> Column:
+    """Aggregate over ``repeat_counts`` rows: the non-NULL values sorted ascending
+    by code point, each written ``repeats`` times, joined by ``sep``.
+
+    A group whose values are all NULL gives NULL.
+    """
+    entries = F.array_sort(F.collect_list(F.when(values.isNotNull(), F.struct(values.alias("v"), F.col(repeats).alias("n")))))
+    spelled = F.flatten(F.transform(entries, lambda e: F.array_repeat(e["v"], e["n"].cast("int"))))
+    return F.when(F.size(entries) > 0, F.array_join(spelled, sep))
 
 
 def join_strings(df: DataFrame, keys: Sequence[str], col: str, alias: str, sep: str = ", ") -> DataFrame:
-    """Per group, the sorted non-NULL values of ``col`` joined by ``sep``, with their count."""
-    return df.groupBy(*keys).agg(
-        sorted_join(F.col(col), sep).alias(alias),
-        F.count(F.col(col)).alias(f"{alias}_count"),
+    """Per group, the sorted non-NULL values of ``col`` (repeats kept) joined by ``sep``, with their count."""
+    return repeat_counts(df, keys, col).groupBy(*keys).agg(
+        sorted_join(F.col(col), sep=sep).alias(alias),
+        F.sum(F.when(F.col(col).isNotNull(), F.col("_repeats")).otherwise(F.lit(0))).cast("bigint").alias(f"{alias}_count"),
     )

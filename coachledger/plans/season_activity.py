@@ -19,7 +19,7 @@ from coachledger.functions.numeric import percent, zero_if_null
 from coachledger.functions.text import match_key, text_equals, text_in, text_not_in
 from coachledger.functions.time import ReportWindow, report_window, timestamp_literal
 from coachledger.operators.joins import checked_broadcast, skew_safe_join
-from coachledger.operators.metrics import backlog_counts, period_metrics, pivot_counts, sorted_join
+from coachledger.operators.metrics import backlog_counts, join_strings, period_metrics, pivot_counts, repeat_counts, sorted_join
 from coachledger.operators.ranking import first_per_group
 
 Tables = Mapping[str, DataFrame]
@@ -102,10 +102,7 @@ def season_spine(
 def phone_list_per_person(t: Tables, phone_types: Sequence[str] = config.PHONE_TYPES) -> DataFrame:
     """Each person's active phone values, sorted and joined by ', ', with their count."""
     phones = t["contact_method"].where(F.col("ActiveFlag") & text_in("ContactTypeId", phone_types))
-    return phones.groupBy("PersonId").agg(
-        sorted_join(F.col("ContactValue")).alias("phones"),
-        F.count("ContactValue").alias("phone_count"),
-    )
+    return join_strings(phones, ["PersonId"], "ContactValue", "phones").withColumnRenamed("phones_count", "phone_count")
 
 
 def director_contacts(
@@ -126,16 +123,22 @@ def director_contacts(
     # One pass over the directors' contact rows gives both their e-mails (as a
     # list, exploded after the join) and their joined phone numbers; the semi
     # join keeps every other person's contacts out of the aggregation.
+    # Repeated contact values are counted before the per-person step, so a
+    # person with many copies of one value moves one row per value.
     contacts = t["contact_method"].join(roles.select("PersonId"), "PersonId", "left_semi")
-    is_email = text_in("ContactTypeId", email_types) & F.col("ActiveFlag")
-    is_phone = F.col("ActiveFlag") & text_in("ContactTypeId", phone_types)
-    per_person = contacts.groupBy("PersonId").agg(
-        F.collect_list(F.when(is_email, F.col("ContactValue"))).alias("_emails"),
-        F.count_if(is_email & F.col("ContactValue").isNull()).alias("_null_emails"),
-        sorted_join(F.when(is_phone, F.col("ContactValue"))).alias("OD_contact_number"),
+    tagged = contacts.select(
+        "PersonId", "ContactValue",
+        F.coalesce(text_in("ContactTypeId", email_types) & F.col("ActiveFlag"), F.lit(False)).alias("_is_email"),
+        F.coalesce(F.col("ActiveFlag") & text_in("ContactTypeId", phone_types), F.lit(False)).alias("_is_phone"),
+    )
+    counted = repeat_counts(tagged, ["PersonId"], "ContactValue", ["_is_email", "_is_phone"])
+    value, repeats = F.col("ContactValue"), F.col("_repeats")
+    per_person = counted.groupBy("PersonId").agg(
+        F.collect_list(F.when(F.col("_is_email"), F.struct(value.alias("v"), repeats.alias("n")))).alias("_emails"),
+        sorted_join(F.when(F.col("_is_phone"), value)).alias("OD_contact_number"),
     )
-    # collect_list drops NULLs; an e-mail row with a NULL value still yields a row.
-    emails = F.concat(F.col("_emails"), F.array_repeat(F.lit(None).cast("string"), F.col("_null_emails").cast("int")))
+    # Every e-mail row yields one address row, a NULL address included.
+    emails = F.flatten(F.transform("_emails", lambda e: F.array_repeat(e["v"], e["n"].cast("int"))))
     joined = directors.join(per_person, "PersonId", "left")
     return joined.select(
         "OrgId", "PersonId", "OD_First_Name", "OD_Last_Name",

@@ -164,6 +164,33 @@ def test_director_phones_sorted_and_joined(spark):
     assert row.OD_contact_number == "1, 1, 2" and row.OD_Email_Address is None
 
 
+def test_repeated_director_emails_each_give_a_row(spark):
+    world = {
+        "organization": [{"OrgId": 1}],
+        "person": [{"PersonId": 7, "FirstName": "Ann"}],
+        "person_object_role": [{"PersonObjectRoleId": 1, "PersonId": 7, "memberId": 70, "RoleId": "OD", "MappedObjectId": 1, "DeletedFlag": False}],
+        "contact_method": [
+            {"ContactMethodId": i, "PersonId": 7, "ContactTypeId": "PEML", "ContactValue": v, "ActiveFlag": a}
+            for i, (v, a) in enumerate([("a@example.test", True), ("a@example.test", True), (None, True), (None, True), ("b@example.test", None)])
+        ],
+    }
+    rows = sa.director_contacts(make_tables(spark, **world)).collect()
+    assert sorted((r.OD_Email_Address or "") for r in rows) == ["", "", "a@example.test", "a@example.test"]
+
+
+def test_phone_lists_keep_repeats_in_code_point_order(spark):
+    contacts = [(1, "CLFON", v, True) for v in ["b", "B", "\u00e9", "b", None, "a", "b"]]
+    contacts += [(2, "hmfon ", None, True), (2, "OFON", None, True), (3, "OFON", "9", None), (4, "PEML", "x", True)]
+    world = {
+        "contact_method": [
+            {"ContactMethodId": i, "PersonId": p, "ContactTypeId": t, "ContactValue": v, "ActiveFlag": a}
+            for i, (p, t, v, a) in enumerate(contacts)
+        ]
+    }
+    got = {r.PersonId: (r.phones, r.phone_count) for r in sa.phone_list_per_person(make_tables(spark, **world)).collect()}
+    assert got == {1: ("B, a, b, b, b, \u00e9", 6), 2: (None, 0)}
+
+
 def test_missing_slug_gives_null_link(spark):
     world = live_season_world()
     world["program"] = [dict(world["program"][0], urlFriendlyName=None)]
