@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -19,7 +20,8 @@ def measured_rows(df: DataFrame) -> int:
     The count is a distributed aggregate (partial counts per task). Repeated
     builds of the same report reuse it; new input files give a new count.
     """
-    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())))
+    files = hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()
+    key = (id(df.sparkSession), df.semanticHash(), files)
     if key not in _MEASURED:
         _MEASURED[key] = df.count()
     return _MEASURED[key]
