@@ -15,14 +15,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachledger.operators.joins import skew_safe_join
+from coachledger import config
+from coachledger.operators.joins import hot_keys, skew_safe_join
 from coachledger.session import shared_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "PersonId", key: str = "key", max_rounds: int = 100) -> DataFrame:
+def connected_components(
+    nodes: DataFrame,
+    edges: DataFrame,
+    node: str = "PersonId",
+    key: str = "key",
+    max_rounds: int = 100,
+    hot_rows: int = config.HOT_GROUP_ROWS,
+    sample_fraction: float = 0.01,
+) -> DataFrame:
     """(node, cluster_id, cluster_size) for every node; ``edges`` holds (node, key) links.
 
-    A node without edges is alone, with cluster size 1.
+    A node without edges is alone, with cluster size 1. Keys and labels
+    estimated to occur in more than ``hot_rows`` rows are joined by broadcast.
     """
     shared_dir(nodes.sparkSession)
     links = edges.select(node, key).where(F.col(node).isNotNull() & F.col(key).isNotNull()).distinct().checkpoint()
@@ -30,13 +40,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "Person
     for _ in range(max_rounds):
         key_min = links.join(labels, node).groupBy(key).agg(F.min("label").alias("_key_label"))
         # A key shared by many persons (a shared inbox) meets its one label row by broadcast.
-        offered = skew_safe_join(links, key_min, key).groupBy(node).agg(F.min("_key_label").alias("_offer"))
+        offered = skew_safe_join(links, key_min, key, hot_rows, sample_fraction).groupBy(node).agg(F.min("_key_label").alias("_offer"))
         stepped = labels.join(offered, node, "left").select(
             node, F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")
         )
-        parent = stepped.select(F.col(node).alias("_p"), F.col("label").alias("_p_label"))
-        jumped = stepped.join(parent, stepped["label"] == parent["_p"], "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("_p_label"), F.col("label"))).alias("label")
+        # Every label is some node's id, so each row finds its label's row. All
+        # nodes of a large component share one label, so that key is hot; the
+        # hot labels are estimated from the last round's stored labels, since
+        # sampling ``stepped`` would compute the round twice.
+        parent = stepped.select(F.col(node).alias("label"), F.col("label").alias("_p_label"))
+        hot_labels = hot_keys(labels, ["label"], hot_rows, sample_fraction)
+        jumped = skew_safe_join(stepped, parent, "label", hot=hot_labels).select(
+            node, F.least(F.col("label"), F.col("_p_label")).alias("label")
         ).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), node).where(F.col("label") != F.col("_old"))
         labels = jumped

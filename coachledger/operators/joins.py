@@ -74,6 +74,7 @@ def skew_safe_join(
     key: str,
     hot_rows: int = config.HOT_GROUP_ROWS,
     sample_fraction: float = 0.01,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``key`` that never sends a hot key of ``big`` to one task.
 
@@ -82,8 +83,11 @@ def skew_safe_join(
     partitions); all other rows take the ordinary shuffle join. The broadcast
     part is used only while its measured size is under the broadcast bound;
     past it the whole join is left to the planner and adaptive skew handling.
+    ``hot`` may give the hot key values (one column named ``key``) when the
+    caller can estimate them more cheaply than by sampling ``big``.
     """
-    hot = hot_keys(big, [key], hot_rows, sample_fraction)
+    if hot is None:
+        hot = hot_keys(big, [key], hot_rows, sample_fraction)
     if measured_rows(hot) == 0:
         return big.join(small, key)
     marks = F.broadcast(hot)

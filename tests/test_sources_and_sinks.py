@@ -152,3 +152,32 @@ def test_components_on_a_long_chain(spark):
     )
     out = connected_components(nodes, edges).collect()
     assert {(r.cluster_id, r.cluster_size) for r in out} == {(0, n)}
+
+
+def test_components_with_hot_keys_match_union_find(spark):
+    # A star around one shared key, a chain, and a second star, with hot joins forced.
+    pairs = [(i, 1000) for i in range(1, 60)] + [(i, 2000 + i) for i in range(100, 130)]
+    pairs += [(i + 1, 2000 + i) for i in range(100, 129)] + [(i, 3000) for i in range(200, 240)] + [(59, 3000)]
+    lone = [300, 301]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    by_key = {}
+    for n, k in pairs:
+        find(n)
+        if k in by_key:
+            parent[find(n)] = find(by_key[k])
+        by_key.setdefault(k, n)
+    members = {}
+    for n in list(parent) + lone:
+        members.setdefault(find(n), []).append(n)
+    want = {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
+
+    edges = spark.createDataFrame(pairs, "PersonId long, key long")
+    nodes = edges.select("PersonId").unionByName(spark.createDataFrame([(n,) for n in lone], "PersonId long"))
+    out = connected_components(nodes, edges, hot_rows=5, sample_fraction=1.0).collect()
+    assert {r.PersonId: (r.cluster_id, r.cluster_size) for r in out} == want
