@@ -19,6 +19,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan sizes for a run over ``input_bytes`` of extracts on ``total_cores`` cores.
+
+    Shuffles start with enough partitions that each holds about
+    ``partition_bytes`` of input (and at least two per core, so every core
+    has work while a straggler finishes); adaptive execution then merges
+    small partitions back to the advisory size and splits skewed ones. Scans
+    read splits of the same size.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "coachledger", conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.master(master).appName(app_name)

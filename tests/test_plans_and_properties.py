@@ -115,3 +115,14 @@ def test_hot_null_group_with_tied_timestamps_ranks_like_a_plain_window(spark):
     assert rows_of(plain.select("id", "rn")) == rows_of(split.select("id", "rn"))
     nulls_last = split.where(F.col("seasonId").isNull() & F.col("ts").isNull()).agg(F.min("rn")).first()[0]
     assert nulls_last == 33
+
+
+def test_sizing_grows_with_input_and_keeps_every_core_busy():
+    from coachledger.session import sizing_conf
+
+    small = sizing_conf(1024, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    tb = 1024**4
+    big = sizing_conf(100 * tb, total_cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * tb // (256 * 1024**2)
+    assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == big["spark.sql.shuffle.partitions"]
