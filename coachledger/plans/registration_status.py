@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coachledger import config
 from coachledger.functions.time import expiry_status, timestamp_literal, to_local
-from coachledger.operators.joins import checked_broadcast
+from coachledger.operators.joins import checked_broadcast, hot_keys, measured_rows, skew_safe_join
 from coachledger.operators.ranking import first_per_group, latest_first_order, latest_sort_key, rank_within_groups
 
 Tables = Mapping[str, DataFrame]
@@ -82,10 +82,17 @@ def report_rows(
     Internal column names; ``registration_status_report`` applies the display
     names. Test seasons are removed after ranking.
     """
-    # Forms are hash-partitioned by member once: that partitioning satisfies
-    # both the ranking window (member, season) and the join to the members,
-    # so the wide form rows cross the network once before the final sort.
-    forms = t["registration"].repartition("memberId")
+    # Without a hot member, hash-partitioning the forms by member once serves
+    # both the ranking window (member, season) and the member join, so the
+    # wide form rows cross the network once. With one, that partitioning
+    # would gather the member's forms into one task, so the ranking and the
+    # join plan their own shuffles: hot (member, season) groups are ranked by
+    # range partitioning and hot members meet their member row by broadcast.
+    forms = t["registration"]
+    hot_members = hot_keys(forms, ["memberId"], hot_group_rows, sample_fraction)
+    spread = measured_rows(hot_members) == 0
+    if spread:
+        forms = forms.repartition("memberId")
     labelled = classify_versions(forms, hot_group_rows=hot_group_rows, sample_fraction=sample_fraction)
     prog = checked_broadcast(
         t["program"].select(
@@ -111,16 +118,18 @@ def report_rows(
     )
     members = (
         t["org_member"]
-        .select("OrgMemberId", F.col("PersonId").alias("_member_person"))
+        .select(F.col("OrgMemberId").alias("memberId"), "OrgMemberId", F.col("PersonId").alias("_member_person"))
         .join(person, F.col("_member_person") == F.col("_person"))
         .drop("_member_person", "_person")
     )
-    return (
+    described = (
         labelled.join(prog, F.col("programId") == F.col("_prog_id"))
         .join(season, F.col("seasonId") == F.col("_season"))
         .join(org, F.col("_prog_org") == F.col("_org"))
-        .join(members, F.col("memberId") == F.col("OrgMemberId"))
     )
+    if spread:
+        return described.join(members, "memberId")
+    return skew_safe_join(described, members, "memberId", hot=hot_members)
 
 
 def registration_status_report(

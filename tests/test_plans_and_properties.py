@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coachledger import queries
 from coachledger.functions.time import report_window
+from coachledger.operators.joins import hot_keys
 from coachledger.operators.ranking import latest_first_order, rank_within_groups
 from coachledger.plans import registration_status as rs
 from coachledger.plans import season_activity as sa
@@ -126,3 +127,12 @@ def test_sizing_grows_with_input_and_keeps_every_core_busy():
     big = sizing_conf(100 * tb, total_cores=8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * tb // (256 * 1024**2)
     assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == big["spark.sql.shuffle.partitions"]
+
+
+def test_status_report_with_hot_members_matches_the_spread_plan(spark, root):
+    t = read_tables(spark, root)
+    spread = rs.registration_status_report(t, hot_group_rows=10**12)
+    hot = rs.registration_status_report(t, hot_group_rows=8, sample_fraction=1.0)
+    assert hot_keys(t["registration"], ["memberId"], 8, 1.0).count() > 0
+    assert "rangepartitioning" in plan_text(hot).lower()
+    assert rows_of(spread) == rows_of(hot)
