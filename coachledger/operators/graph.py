@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachledger import config
-from coachledger.operators.joins import hot_keys, skew_safe_join
+from coachledger.operators.joins import hot_keys, measured_rows, skew_safe_join
 from coachledger.session import shared_dir
 
 
@@ -37,10 +37,18 @@ def connected_components(
     shared_dir(nodes.sparkSession)
     links = edges.select(node, key).where(F.col(node).isNotNull() & F.col(key).isNotNull()).distinct().checkpoint()
     labels = nodes.select(node).where(F.col(node).isNotNull()).distinct().withColumn("label", F.col(node)).checkpoint()
+    # No key or label can be hot while the stored links or nodes number at
+    # most ``hot_rows``; only larger graphs pay for the hot-key samples.
+    hot_links = measured_rows(links) > hot_rows
+    hot_nodes = measured_rows(labels) > hot_rows
     for _ in range(max_rounds):
         key_min = links.join(labels, node).groupBy(key).agg(F.min("label").alias("_key_label"))
         # A key shared by many persons (a shared inbox) meets its one label row by broadcast.
-        offered = skew_safe_join(links, key_min, key, hot_rows, sample_fraction).groupBy(node).agg(F.min("_key_label").alias("_offer"))
+        if hot_links:
+            reached = skew_safe_join(links, key_min, key, hot_rows, sample_fraction)
+        else:
+            reached = links.join(key_min, key)
+        offered = reached.groupBy(node).agg(F.min("_key_label").alias("_offer"))
         stepped = labels.join(offered, node, "left").select(
             node, F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")
         )
@@ -49,10 +57,12 @@ def connected_components(
         # hot labels are estimated from the last round's stored labels, since
         # sampling ``stepped`` would compute the round twice.
         parent = stepped.select(F.col(node).alias("label"), F.col("label").alias("_p_label"))
-        hot_labels = hot_keys(labels, ["label"], hot_rows, sample_fraction)
-        jumped = skew_safe_join(stepped, parent, "label", hot=hot_labels).select(
-            node, F.least(F.col("label"), F.col("_p_label")).alias("label")
-        ).checkpoint()
+        if hot_nodes:
+            hot_labels = hot_keys(labels, ["label"], hot_rows, sample_fraction)
+            found = skew_safe_join(stepped, parent, "label", hot=hot_labels)
+        else:
+            found = stepped.join(parent, "label")
+        jumped = found.select(node, F.least(F.col("label"), F.col("_p_label")).alias("label")).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), node).where(F.col("label") != F.col("_old"))
         labels = jumped
         if changed.limit(1).count() == 0:
