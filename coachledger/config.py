@@ -64,5 +64,7 @@ WINDOW_EXTRA_SECONDS = 1
 
 # A ranking group with more rows than this is split across tasks.
 HOT_GROUP_ROWS = 2_000_000
-# Largest row count of a side that may be broadcast to every executor.
+# Largest row count, and largest measured size of its values, of a side that
+# may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024

@@ -11,7 +11,19 @@ from pyspark.sql import functions as F
 
 from coachledger import config
 
-_MEASURED: dict[tuple, int] = {}
+_MEASURED: dict[tuple, object] = {}
+
+# Bytes per value of fixed-width types; any other type is measured as the
+# byte length of its value (strings, binaries) or of its JSON text.
+_FIXED_WIDTH = {
+    "boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4,
+    "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8,
+}
+
+
+def _cache_key(df: DataFrame, what: str) -> tuple:
+    files = hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()
+    return (what, id(df.sparkSession), df.semanticHash(), files)
 
 
 def measured_rows(df: DataFrame) -> int:
@@ -20,22 +32,51 @@ def measured_rows(df: DataFrame) -> int:
     The count is a distributed aggregate (partial counts per task). Repeated
     builds of the same report reuse it; new input files give a new count.
     """
-    files = hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()
-    key = (id(df.sparkSession), df.semanticHash(), files)
+    key = _cache_key(df, "rows")
     if key not in _MEASURED:
         _MEASURED[key] = df.count()
     return _MEASURED[key]
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, bytes of values) of ``df``, in one distributed aggregate, cached like ``measured_rows``.
+
+    Fixed-width columns count their width in every row; strings and binaries
+    their byte length; other values the byte length of their JSON text. A
+    NULL of a variable-width column counts 0.
+    """
+    key = _cache_key(df, "size")
+    if key not in _MEASURED:
+        fixed, variable = 0, []
+        for field in df.schema.fields:
+            name = field.dataType.simpleString()
+            if name in _FIXED_WIDTH:
+                fixed += _FIXED_WIDTH[name]
+            elif name.startswith("decimal"):
+                fixed += 16
+            elif name in ("string", "binary"):
+                variable.append(F.octet_length(F.col(field.name)))
+            else:
+                variable.append(F.octet_length(F.to_json(F.struct(F.col(field.name)))))
+        spread = [F.coalesce(F.sum(v), F.lit(0)) for v in variable]
+        row = df.agg(F.count(F.lit(1)).alias("rows"), *[v.alias(f"_b{i}") for i, v in enumerate(spread)]).collect()[0]
+        rows = int(row["rows"])
+        _MEASURED[key] = (rows, rows * fixed + sum(int(row[f"_b{i}"]) for i in range(len(spread))))
+    return _MEASURED[key]
+
+
+def checked_broadcast(
+    df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS, max_bytes: int = config.BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows and ``max_bytes`` bytes.
 
     The decision rests on the measured size of the (already filtered and
-    projected) side. Beyond the limit the side is left to the planner, which
-    shuffles both sides, and adaptive execution may still switch to a
+    projected) side. Beyond either limit the side is left to the planner,
+    which shuffles both sides, and adaptive execution may still switch to a
     broadcast at run time.
     """
-    if measured_rows(df) <= max_rows:
+    rows, size = measured_size(df)
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -136,3 +136,20 @@ def test_status_report_with_hot_members_matches_the_spread_plan(spark, root):
     assert hot_keys(t["registration"], ["memberId"], 8, 1.0).count() > 0
     assert "rangepartitioning" in plan_text(hot).lower()
     assert rows_of(spread) == rows_of(hot)
+
+
+def test_broadcast_needs_both_row_and_byte_bounds(spark):
+    from coachledger.operators.joins import checked_broadcast, measured_size
+
+    rows = [(1, "ab", 1.5), (2, None, None), (3, "héllo", 2.0), (None, "", 0.0)]
+    df = spark.createDataFrame(rows, "id bigint, name string, score double")
+    # Fixed widths: 8 (bigint) + 8 (double) per row; strings by their UTF-8 bytes.
+    want = len(rows) * 16 + sum(len(r[1].encode()) for r in rows if r[1] is not None)
+    assert measured_size(df) == (len(rows), want)
+
+    def hinted(d):
+        return "broadcast" in d._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(checked_broadcast(df, max_rows=4, max_bytes=want))
+    assert not hinted(checked_broadcast(df, max_rows=4, max_bytes=want - 1))
+    assert not hinted(checked_broadcast(df, max_rows=3, max_bytes=want))
