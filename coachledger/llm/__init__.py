@@ -1 +1,11 @@
-"""Preparing text corpora and embeddings for model training."""
+"""Preparing text corpora and embeddings for model training.
+
+Functions of this package that run inside tasks travel with the job, so
+executors need the third-party libraries but not this package.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -24,22 +24,25 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(table: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``: 0, 1, 2, ... without gaps in each ``group`` of a staged table.
+def piece_starts(table: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """For each ``group`` and writing task of a staged table, how many rows of the group earlier tasks wrote.
 
     ``table`` carries the column ``_part``, the number of the task that wrote
-    the row. A group is numbered piece by piece, one piece for each writing
-    task, and each piece starts after the rows of the pieces before it; a
-    group with most of the rows is therefore never gathered in one task.
+    the row. A row's place in its group is this start plus its place among
+    the rows of its own task, so a group with most of the rows can be numbered
+    without gathering it.
     """
-    piece = [*group, PART]
-    sizes = table.groupBy(*piece).agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = table.groupBy(*group, PART).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(*piece, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    nth = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
+    return sizes.select(*group, PART, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias(name))
+
+
+def numbered(table: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... without gaps in each ``group`` of a staged table with the column ``_part``."""
+    nth = F.row_number().over(Window.partitionBy(*group, PART).orderBy(*order))
     return (
         table.withColumn("_nth", nth)
-        .join(starts, piece)
+        .join(piece_starts(table, group, "_start"), [*group, PART])
         .withColumn(name, (F.col("_start") + F.col("_nth") - 1).cast("long"))
         .drop("_nth", "_start", PART)
     )

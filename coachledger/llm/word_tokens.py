@@ -1,0 +1,69 @@
+"""Fast tokenizing of whole texts with byte-level vocabularies.
+
+A byte-level vocabulary never joins a space or line feed to the word before
+it, so a text's tokens are those of its words, each with the blanks in front
+of it. Words repeat, so each distinct word is tokenized once and its ids are
+looked up afterwards. A text with any other white space is tokenized whole.
+"""
+
+from __future__ import annotations
+
+import re
+from itertools import chain
+
+import numpy as np
+from tokenizers import Tokenizer
+
+_WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+_OTHER_SPACE = re.compile(r"[^\S \n]")
+
+
+class _Numbers(dict[str, int]):
+    """Numbers words from 0 as they are first asked for, and lists the new ones."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
+class WordTokens:
+    """Tokenizes texts, remembering up to ``capacity`` words (more only within one call)."""
+
+    def __init__(self, definition: str, capacity: int = 1_000_000) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.capacity = capacity
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = _Numbers()
+        self.ids = np.zeros(0, dtype=np.uint32)
+        self.ends = np.zeros(1, dtype=np.int64)
+
+    def _learn(self) -> None:
+        """Tokenize the new words and append their ids to the table."""
+        found = [code.ids for code in self.tokenizer.encode_batch_fast(self.known.new, add_special_tokens=False)]
+        self.known.new.clear()
+        ends = np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found))) + self.ends[-1]
+        new = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=ends[-1] - self.ends[-1])
+        self.ids = np.concatenate([self.ids, new])
+        self.ends = np.concatenate([self.ends, ends])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        if not texts:
+            return []
+        if len(self.known) > self.capacity:
+            self._forget()
+        words = [[text] if _OTHER_SPACE.search(text) else _WORD.findall(text) for text in texts]
+        counts = np.array([len(own) for own in words])
+        place = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=counts.sum())
+        if self.known.new:
+            self._learn()
+        lengths = self.ends[place + 1] - self.ends[place]
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.arange(before[-1]) + np.repeat(self.ends[place] - before[:-1], lengths)]
+        return np.split(ids, before[np.cumsum(counts)][:-1])
