@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from coachledger.llm.language_id import in_chunks
 from coachledger.llm.staging import PART, piece_starts, staged
-from coachledger.llm.word_tokens import WordTokens
+from coachledger.llm.word_tokens import process_tokens
 
 SEQUENCE = 2048
 GROUPS = 1024
@@ -154,7 +154,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE) -> D
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, part = WordTokens(definition.value), TaskContext.get().partitionId()
+        tokens, part = process_tokens(definition.value), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             texts, names = [text or "" for text in batch["text"]], batch["doc_id"].array

@@ -8,8 +8,11 @@ looked up afterwards. A text with any other white space is tokenized whole.
 
 from __future__ import annotations
 
+import os
 import re
+import sys
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -31,17 +34,30 @@ class _Numbers(dict[str, int]):
 
 
 class WordTokens:
-    """Tokenizes texts, remembering up to ``capacity`` words (more only within one call)."""
+    """Tokenizes texts, remembering words. Past ``capacity`` words, those used least are forgotten."""
 
-    def __init__(self, definition: str, capacity: int = 1_000_000) -> None:
+    def __init__(self, definition: str, capacity: int = 500_000) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.capacity = capacity
-        self._forget()
-
-    def _forget(self) -> None:
         self.known = _Numbers()
         self.ids = np.zeros(0, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
+        self.uses = np.zeros(0, dtype=np.int64)
+
+    def _forget(self) -> None:
+        """Keep the half of the capacity that was used most."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: self.capacity // 2])
+        words = list(self.known)
+        self.known = _Numbers()
+        self.known.update((words[place], number) for number, place in enumerate(kept.tolist()))
+        self.ids, self.ends = self._ids_of(kept)
+        self.uses = self.uses[kept] // 2
+
+    def _ids_of(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words numbered ``place``, in a row, and 0 and the end of each word in it."""
+        lengths = self.ends[place + 1] - self.ends[place]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return self.ids[np.arange(ends[-1]) + np.repeat(self.ends[place] - ends[:-1], lengths)], ends
 
     def _learn(self) -> None:
         """Tokenize the new words and append their ids to the table."""
@@ -51,6 +67,7 @@ class WordTokens:
         new = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=ends[-1] - self.ends[-1])
         self.ids = np.concatenate([self.ids, new])
         self.ends = np.concatenate([self.ends, ends])
+        self.uses = np.concatenate([self.uses, np.zeros(len(ends), dtype=np.int64)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
@@ -63,7 +80,20 @@ class WordTokens:
         place = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=counts.sum())
         if self.known.new:
             self._learn()
-        lengths = self.ends[place + 1] - self.ends[place]
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.arange(before[-1]) + np.repeat(self.ends[place] - before[:-1], lengths)]
-        return np.split(ids, before[np.cumsum(counts)][:-1])
+        self.uses += np.bincount(place, minlength=len(self.uses))
+        ids, ends = self._ids_of(place)
+        return np.split(ids, ends[np.cumsum(counts)][:-1])
+
+
+def process_tokens(definition: str) -> WordTokens:
+    """This process's ``WordTokens`` for a tokenizer definition.
+
+    Spark reuses its Python processes, so the words that one task has learned
+    serve the next. They hang on a module of their own, since this one is
+    loaded anew with every task.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    shared = vars(sys.modules.setdefault("_process_word_tokens", ModuleType("_process_word_tokens")))
+    if shared.get("definition") != definition:
+        shared.update(definition=definition, tokens=WordTokens(definition))
+    return shared["tokens"]
