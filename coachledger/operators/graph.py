@@ -1,13 +1,12 @@
-"""Connected components of persons linked by shared keys.
-
-Persons and keys form a bipartite graph. Each round every key takes the
-smallest label of its persons, every person the smallest label of its keys,
-and then each label jumps to its own label's label, which shortens long
-chains quickly. Labels only decrease, so the loop ends when a round changes
-nothing; each component is then labelled with its smallest person id.
-Every round is plain joins and grouped minimums, and its result is
-checkpointed to the session's checkpoint folder so lineage stays short and a
-lost executor only repeats one round.
+"""Connected components of linked ids.
+
+Links are rewritten in alternating steps until every id links straight to the
+smallest id of its component. In a wide step each id hands its larger
+neighbours to its smallest neighbour; in a narrow step it hands its smaller
+neighbours and itself to the smallest of them. The number of rounds grows with
+the logarithm of the longest chain, so no bound on rounds is needed. Each step
+is a grouped minimum joined back to the links, and every round's links are
+checkpointed, so lineage stays short and a lost executor repeats one round.
 """
 
 from __future__ import annotations
@@ -15,59 +14,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachledger import config
-from coachledger.operators.joins import hot_keys, measured_rows, skew_safe_join
 from coachledger.session import shared_dir
 
 
-def connected_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    node: str = "PersonId",
-    key: str = "key",
-    max_rounds: int = 100,
-    hot_rows: int = config.HOT_GROUP_ROWS,
-    sample_fraction: float = 0.01,
-) -> DataFrame:
-    """(node, cluster_id, cluster_size) for every node; ``edges`` holds (node, key) links.
+def _handed_over(links: DataFrame) -> DataFrame:
+    """``links`` (a, b) with the smallest ``b`` of each ``a`` as ``low``."""
+    return links.join(links.groupBy("a").agg(F.min("b").alias("low")), "a")
+
+
+def _wide_step(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lower = F.least("a", "low")
+    return _handed_over(both).where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), lower.alias("b")).distinct()
+
+
+def _narrow_step(links: DataFrame) -> DataFrame:
+    low = _handed_over(links)
+    ends = F.explode(F.array("a", "b")).alias("a")
+    return low.select(ends, F.col("low").alias("b")).where(F.col("a") != F.col("b")).distinct()
+
+
+def smallest_linked(links: DataFrame) -> DataFrame:
+    """(id, root) for every id in ``links`` (a, b) that is not the smallest of its component.
+
+    Links of an id with itself and links with a NULL end count for nothing.
+    """
+    shared_dir(links.sparkSession)
+    links = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links, seen = links.distinct().checkpoint(), None
+    while True:
+        digest = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
+        if digest == seen:
+            return links.select(F.col("a").alias("id"), F.col("b").alias("root"))
+        links, seen = _narrow_step(_wide_step(links)).checkpoint(), digest
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "PersonId", key: str = "key") -> DataFrame:
+    """(node, cluster_id, cluster_size) for every node; ``edges`` holds (node, key), and equal keys link nodes.
 
-    A node without edges is alone, with cluster size 1. Keys and labels
-    estimated to occur in more than ``hot_rows`` rows are joined by broadcast.
+    The cluster's id is its smallest node. A node without edges is alone.
     """
-    shared_dir(nodes.sparkSession)
-    links = edges.select(node, key).where(F.col(node).isNotNull() & F.col(key).isNotNull()).distinct().checkpoint()
-    labels = nodes.select(node).where(F.col(node).isNotNull()).distinct().withColumn("label", F.col(node)).checkpoint()
-    # No key or label can be hot while the stored links or nodes number at
-    # most ``hot_rows``; only larger graphs pay for the hot-key samples.
-    hot_links = measured_rows(links) > hot_rows
-    hot_nodes = measured_rows(labels) > hot_rows
-    for _ in range(max_rounds):
-        key_min = links.join(labels, node).groupBy(key).agg(F.min("label").alias("_key_label"))
-        # A key shared by many persons (a shared inbox) meets its one label row by broadcast.
-        if hot_links:
-            reached = skew_safe_join(links, key_min, key, hot_rows, sample_fraction)
-        else:
-            reached = links.join(key_min, key)
-        offered = reached.groupBy(node).agg(F.min("_key_label").alias("_offer"))
-        stepped = labels.join(offered, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")
-        )
-        # Every label is some node's id, so each row finds its label's row. All
-        # nodes of a large component share one label, so that key is hot; the
-        # hot labels are estimated from the last round's stored labels, since
-        # sampling ``stepped`` would compute the round twice.
-        parent = stepped.select(F.col(node).alias("label"), F.col("label").alias("_p_label"))
-        if hot_nodes:
-            hot_labels = hot_keys(labels, ["label"], hot_rows, sample_fraction)
-            found = skew_safe_join(stepped, parent, "label", hot=hot_labels)
-        else:
-            found = stepped.join(parent, "label")
-        jumped = found.select(node, F.least(F.col("label"), F.col("_p_label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), node).where(F.col("label") != F.col("_old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("cluster_id"), "cluster_size")
+    held = edges.where(F.col(node).isNotNull() & F.col(key).isNotNull()).select(F.col(node).alias("a"), key)
+    stars = held.join(held.groupBy(key).agg(F.min("a").alias("b")), key).select("a", "b")
+    roots = smallest_linked(stars).withColumnRenamed("id", node)
+    labels = nodes.select(node).where(F.col(node).isNotNull()).distinct().join(roots, node, "left")
+    labels = labels.select(node, F.coalesce("root", node).alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select(node, "cluster_id", "cluster_size")

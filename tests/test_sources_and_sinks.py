@@ -144,18 +144,17 @@ def test_identity_clusters_follow_chains(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
 
 
-def test_components_on_a_long_chain(spark):
-    n = 40
-    nodes = spark.range(n).withColumnRenamed("id", "PersonId")
-    edges = nodes.select("PersonId", F.col("PersonId").alias("key")).unionByName(
-        nodes.where(F.col("PersonId") > 0).select("PersonId", (F.col("PersonId") - 1).alias("key"))
-    )
-    out = connected_components(nodes, edges).collect()
-    assert {(r.cluster_id, r.cluster_size) for r in out} == {(0, n)}
+def test_components_on_a_long_chain_in_the_hardest_order(spark):
+    # The smallest id comes first and the rest descend, so each id's smaller neighbour lies away from the root.
+    order = [0, *range(299, 0, -1)]
+    edges = spark.createDataFrame([(n, key) for at, n in enumerate(order) for key in (at, at + 1)], "PersonId long, key long")
+    out = connected_components(edges.select("PersonId"), edges).collect()
+    assert len(out) == 300
+    assert {(r.cluster_id, r.cluster_size) for r in out} == {(0, 300)}
 
 
-def test_components_with_hot_keys_match_union_find(spark):
-    # A star around one shared key, a chain, and a second star, with hot joins forced.
+def test_components_with_popular_keys_match_union_find(spark):
+    # A star around one shared key, a chain, and a second star.
     pairs = [(i, 1000) for i in range(1, 60)] + [(i, 2000 + i) for i in range(100, 130)]
     pairs += [(i + 1, 2000 + i) for i in range(100, 129)] + [(i, 3000) for i in range(200, 240)] + [(59, 3000)]
     lone = [300, 301]
@@ -179,5 +178,5 @@ def test_components_with_hot_keys_match_union_find(spark):
 
     edges = spark.createDataFrame(pairs, "PersonId long, key long")
     nodes = edges.select("PersonId").unionByName(spark.createDataFrame([(n,) for n in lone], "PersonId long"))
-    out = connected_components(nodes, edges, hot_rows=5, sample_fraction=1.0).collect()
+    out = connected_components(nodes, edges).collect()
     assert {r.PersonId: (r.cluster_id, r.cluster_size) for r in out} == want
