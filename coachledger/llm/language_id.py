@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 BLOCK = 256
 CHUNK_LETTERS = 1_000_000
 UNKNOWN = "und"
+MAX_ENTROPY = 10.0  # text of a learned language takes 2 to 6 bits a letter, random letters over 12
 
 _SPACE, _RARE, _PAD = 0, 1, 2  # symbols for any non-letter, a letter no sample has, and the end of a block
 
@@ -114,17 +115,17 @@ class CrossParser:
         np.add.at(total, np.repeat(np.arange(len(texts)), blocks), phrases.T)
         return total * self.weights / np.maximum(lengths, 1)[:, None], letters
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Each text's language, and how far the runner-up lies behind it (0 to 1)."""
+    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Each text's language, how far the runner-up lies behind it (0 to 1), and its cross entropy in bits a letter."""
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         entropy, letters = self.entropies(texts)
         best = entropy.argmin(axis=1)
         ranked = np.sort(entropy, axis=1)
         other = ranked[:, 1] if len(self.languages) > 1 else np.full(len(texts), self.weights.max())
         score = np.clip(1 - ranked[:, 0] / np.maximum(other, 1e-9), 0, 1)
         known = letters > 0
-        return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, score, 0.0)
+        return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, score, 0.0), ranked[:, 0]
 
 
 def build_parser(samples: dict[str, list[str]]) -> CrossParser:
@@ -187,24 +188,21 @@ def in_chunks(texts: list[str], letters: int = CHUNK_LETTERS) -> Iterator[tuple[
 
 
 def with_language(docs: DataFrame, parser: CrossParser) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``; ``und`` and 0 for a text that is NULL or has no letters."""
+    """``docs`` with ``lang_pred``, ``score`` and ``entropy``; ``und`` and 0 for a text that is NULL or has no letters."""
     shared = docs.sparkSession.sparkContext.broadcast(vars(parser))
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = CrossParser(**shared.value)
         for batch in batches:
             texts = [text or "" for text in batch]
-            languages, scores = [], []
+            guesses = []
             for start, end in in_chunks(texts):
-                found, score = own.predict(texts[start:end])
-                languages += found
-                scores += score.tolist()
-            yield pd.DataFrame({"lang_pred": languages, "score": scores})
-
-    guess = F.pandas_udf(predict, "lang_pred string, score double")
-    return docs.withColumn("_guess", guess("text")).select(
-        *[c for c in docs.columns if c not in ("lang_pred", "score")], "_guess.lang_pred", "_guess.score"
-    )
+                guesses.append(pd.DataFrame(dict(zip(("lang_pred", "score", "entropy"), own.predict(texts[start:end])))))
+            yield pd.concat(guesses, ignore_index=True)
+
+    guess = F.pandas_udf(predict, "lang_pred string, score double, entropy double")
+    named = ("lang_pred", "score", "entropy")
+    return docs.withColumn("_guess", guess("text")).select(*[c for c in docs.columns if c not in named], *[f"_guess.{c}" for c in named])
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -212,6 +210,16 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text some learned language explains.
+
+    Texts that are NULL or have no letters go, and so do those that cost more
+    than ``MAX_ENTROPY`` bits a letter in every language.
+    """
+    guessed = with_language(docs.withColumn("_row", F.struct(*docs.columns)), learn_parser(docs))
+    return guessed.where((F.col("lang_pred") != UNKNOWN) & (F.col("entropy") <= MAX_ENTROPY)).select("_row.*")
+
+
 def identify_languages(docs: DataFrame) -> DataFrame:
     """The predicted language of every document, learned from those that are not held out.
 

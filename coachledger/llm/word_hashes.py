@@ -31,6 +31,18 @@ def _byte_values() -> np.ndarray:
     return values
 
 
+_VALUES = _byte_values()
+
+
+def hashes_of_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each span of the bytes ``data``."""
+    powers = np.full(len(data) + 1, _BASE, dtype=np.uint64)
+    powers[0] = 1
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_VALUES[data] * np.cumprod(powers)[:-1])])
+    powers[1:] = _INVERSE
+    return mixed((sums[ends] - sums[starts]) * np.cumprod(powers)[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of ``texts`` in a row, and how many words each text has."""
     coded = [text.encode() for text in texts]
@@ -38,13 +50,8 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     inside = np.concatenate([[False], ~_SPACE[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    powers = np.full(len(data) + 1, _BASE, dtype=np.uint64)
-    powers[0] = 1
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_byte_values()[data] * np.cumprod(powers)[:-1])])
-    powers[1:] = _INVERSE
-    hashes = mixed((sums[ends] - sums[starts]) * np.cumprod(powers)[starts] + (ends - starts).astype(np.uint64))
     limits = np.cumsum([len(text) + 1 for text in coded])
-    return hashes, np.diff(np.searchsorted(starts, limits), prepend=0)
+    return hashes_of_spans(data, starts, ends), np.diff(np.searchsorted(starts, limits), prepend=0)
 
 
 def run_hashes(words: np.ndarray, length: int = RUN) -> np.ndarray:
