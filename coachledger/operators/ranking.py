@@ -4,10 +4,9 @@
 keys ORDER BY order)``. A plain window sends each group to one task, so a
 group holding a large share of the table would make one task sort it alone.
 Groups estimated (from a sample) to exceed ``hot_group_rows`` are therefore
-ranked in two steps: the hot rows are range-partitioned on the keys and the
-full sort order, each range is numbered locally, and each range's offset is
-the number of the group's rows in earlier ranges. Which branch a group takes
-only affects speed; both give the same numbers.
+cut into ordered pieces, which are written once; each piece is numbered on its
+own and starts after the rows of the pieces before it. Which branch a group
+takes only affects speed; both give the same numbers.
 
 ``first_per_group`` needs only the top row, so it uses an aggregate
 (``max_by``/``min_by`` over a sort key), which combines partially on the map
@@ -22,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachledger import config
-from coachledger.operators.joins import hot_keys, measured_rows, null_safe_on
+from coachledger.operators.joins import checked_broadcast, hot_keys, measured_rows, null_safe_on
+from coachledger.operators.pieces import PIECE, ordered_pieces
 
 
 def rank_within_groups(
@@ -33,52 +33,36 @@ def rank_within_groups(
     hot_group_rows: int = config.HOT_GROUP_ROWS,
     sample_fraction: float = 0.01,
     seed: int = 7,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` with ``rank_col`` = 1, 2, ... per group of ``keys`` in ``order``.
 
     NULL key values form groups. ``order`` must be a total order within each
     group (end it with a unique column) for the numbers to be reproducible.
+    ``hot`` may give the keys of the large groups when the caller knows them.
     """
     window = Window.partitionBy(*keys).orderBy(*order)
-    hot = hot_keys(df, keys, hot_group_rows, sample_fraction, seed, keep_nulls=True)
-    hot_count = measured_rows(hot)
-    if hot_count == 0:
+    if hot is None:
+        hot = hot_keys(df, keys, hot_group_rows, sample_fraction, seed, keep_nulls=True)
+    if measured_rows(hot) == 0:
         return df.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
-    if hot_count > config.BROADCAST_MAX_ROWS:
-        raise ValueError(f"{hot_count} hot groups exceed the broadcast bound; raise hot_group_rows")
-
-    cols = df.columns
-    marks = hot.select(*[F.col(k).alias(f"_hot_{k}") for k in keys]).withColumn("_hot", F.lit(True))
-    tagged = df.join(F.broadcast(marks), null_safe_on(df, marks, [(k, f"_hot_{k}") for k in keys]), "left")
-    tagged = tagged.select(*cols, "_hot")
-
-    normal = (
-        tagged.where(F.col("_hot").isNull())
-        .select(*cols)
-        .withColumn(rank_col, F.row_number().over(window).cast("bigint"))
-    )
 
-    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = (
-        tagged.where(F.col("_hot").isNotNull())
-        .select(*cols)
-        .repartitionByRange(int(parts), *[F.col(k).asc_nulls_first() for k in keys], *order)
-        .withColumn("_part", F.spark_partition_id())
-    )
-    piece = Window.partitionBy(*keys, "_part")
-    local = ranged.withColumn("_local", F.row_number().over(piece.orderBy(*order))).withColumn(
-        "_piece_rows", F.count(F.lit(1)).over(piece)
-    )
-    firsts = local.where(F.col("_local") == 1).select(*keys, "_part", "_piece_rows")
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = firsts.withColumn("_offset", F.coalesce(F.sum("_piece_rows").over(before), F.lit(0))).select(
-        *[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_part").alias("_o_part"), "_offset"
-    )
-    cond = null_safe_on(local, offsets, [(k, f"_o_{k}") for k in keys]) & (local["_part"] == offsets["_o_part"])
-    hot_ranked = local.join(F.broadcast(offsets), cond, "inner").select(
-        *cols, (F.col("_offset") + F.col("_local")).cast("bigint").alias(rank_col)
+    marks = checked_broadcast(hot.select(*[F.col(k).alias(f"_hot_{k}") for k in keys]))
+    is_hot = null_safe_on(df, marks, [(k, f"_hot_{k}") for k in keys])
+    normal = df.join(marks, is_hot, "left_anti").withColumn(rank_col, F.row_number().over(window).cast("bigint"))
+
+    pieces = ordered_pieces(df.join(marks, is_hot, "left_semi"), keys, order, "ranked-pieces")
+    sizes = pieces.groupBy(*keys, PIECE).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys],
+        F.col(PIECE).alias("_of_piece"),
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"),
     )
-    return normal.unionByName(hot_ranked)
+    local = pieces.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys, PIECE).orderBy(*order)))
+    same_piece = null_safe_on(local, starts, [(k, f"_of_{k}") for k in keys]) & (local[PIECE] == starts["_of_piece"])
+    ranked = local.join(starts, same_piece).select(*df.columns, (F.col("_start") + F.col("_nth")).cast("bigint").alias(rank_col))
+    return normal.unionByName(ranked)
 
 
 def latest_first_order(ts: str, tie: str) -> list[Column]:

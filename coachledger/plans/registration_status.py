@@ -43,10 +43,11 @@ def rank_versions(
     tie: str = "id",
     hot_group_rows: int = config.HOT_GROUP_ROWS,
     sample_fraction: float = 0.01,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Forms with ``rn``: 1 for the newest version per group (NULL time last, higher id first)."""
     return rank_within_groups(
-        forms, list(keys), latest_first_order(ts, tie), "rn", hot_group_rows=hot_group_rows, sample_fraction=sample_fraction
+        forms, list(keys), latest_first_order(ts, tie), "rn", hot_group_rows=hot_group_rows, sample_fraction=sample_fraction, hot=hot
     )
 
 
@@ -55,9 +56,10 @@ def classify_versions(
     keys: Sequence[str] = VERSION_KEYS,
     hot_group_rows: int = config.HOT_GROUP_ROWS,
     sample_fraction: float = 0.01,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Every form with its rank and one label per track."""
-    ranked = rank_versions(forms, keys, hot_group_rows=hot_group_rows, sample_fraction=sample_fraction)
+    """Every form with its rank and one label per track; ``hot`` as in ``rank_within_groups``."""
+    ranked = rank_versions(forms, keys, hot_group_rows=hot_group_rows, sample_fraction=sample_fraction, hot=hot)
     return ranked.withColumn("regStatusDupIndicator", version_label(F.col("rn"), F.col("active"))).withColumn(
         "bgcStatusDupIndicator", version_label(F.col("rn"), F.col("bgcActive"))
     )
@@ -76,11 +78,13 @@ def report_rows(
     test_season_floor: int = config.TEST_SEASON_FLOOR,
     hot_group_rows: int = config.HOT_GROUP_ROWS,
     sample_fraction: float = 0.01,
+    ranked: bool = True,
 ) -> DataFrame:
     """Labelled versions joined to program, season, member, person and organization.
 
     Internal column names; ``registration_status_report`` applies the display
-    names. Test seasons are removed after ranking.
+    names. Test seasons are removed after ranking. Without ``ranked`` the rows
+    are the same but have no rank and no labels.
     """
     # Without a hot member, hash-partitioning the forms by member once serves
     # both the ranking window (member, season) and the member join, so the
@@ -88,12 +92,17 @@ def report_rows(
     # would gather the member's forms into one task, so the ranking and the
     # join plan their own shuffles: hot (member, season) groups are ranked by
     # range partitioning and hot members meet their member row by broadcast.
-    forms = t["registration"]
-    hot_members = hot_keys(forms, ["memberId"], hot_group_rows, sample_fraction)
+    # Forms without a member match no member row, so they are left out first;
+    # then no group can be hot unless its member is. Both samples read the
+    # table itself, not the partitioned rows.
+    table = t["registration"].where(F.col("memberId").isNotNull())
+    hot_members = hot_keys(table, ["memberId"], hot_group_rows, sample_fraction)
     spread = measured_rows(hot_members) == 0
-    if spread:
-        forms = forms.repartition("memberId")
-    labelled = classify_versions(forms, hot_group_rows=hot_group_rows, sample_fraction=sample_fraction)
+    labelled = table.repartition("memberId") if spread else table
+    if ranked:
+        keys = list(VERSION_KEYS)
+        hot = table.select(*keys).where(F.lit(False)) if spread else hot_keys(table, keys, hot_group_rows, sample_fraction, keep_nulls=True)
+        labelled = classify_versions(labelled, hot=hot)
     prog = checked_broadcast(
         t["program"].select(
             F.col("id").alias("_prog_id"),
@@ -188,7 +197,7 @@ def registration_status_report(
 
 def form_counts(t: Tables) -> DataFrame:
     """Report rows per program name, season name and organization name, as stored."""
-    return report_rows(t).groupBy("ProgramName", "SeasonShortName", "OrgName").agg(
+    return report_rows(t, ranked=False).groupBy("ProgramName", "SeasonShortName", "OrgName").agg(
         F.count(F.lit(1)).alias("form_count")
     )
 
@@ -213,7 +222,7 @@ def recent_inactive_bgc(t: Tables, now: str | Column = config.DEFAULT_NOW) -> Da
     """Report rows with an inactive background-check track changed within a day of ``now``."""
     now_c = now if isinstance(now, Column) else timestamp_literal(now)
     since = F.timestamp_add("DAY", F.lit(-1), now_c)
-    rows = report_rows(t).where((F.col("bgcActive") == F.lit(False)) & (F.col("lastModifiedDate") >= since))
+    rows = report_rows(t, ranked=False).where((F.col("bgcActive") == F.lit(False)) & (F.col("lastModifiedDate") >= since))
     return rows.select(F.col("id").alias("registrationFormId"), "memberId", "seasonId", "bgcStatus", "lastModifiedDate")
 
 

@@ -12,25 +12,26 @@ from coachledger.operators.ranking import latest_first_order, rank_within_groups
 from coachledger.plans import registration_status as rs
 from coachledger.plans import season_activity as sa
 from coachledger.sources.tables import read_table, read_tables
-from tests.conftest import rows_of
+from tests.conftest import data_root, rows_of
 
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_hot_groups_rank_like_a_plain_window(spark, root):
-    forms = read_table(spark, root, "registration")
+@pytest.mark.parametrize(("keys", "hot_rows"), [(["seasonId"], 1000), (["memberId", "seasonId"], 3)])
+def test_hot_groups_rank_like_a_plain_window(spark, keys, hot_rows):
+    # All columns are read, on enough rows that range boundaries are sampled.
+    forms = read_table(spark, data_root("sf0.1"), "registration")
     order = latest_first_order("lastModifiedDate", "id")
-    keys = ["seasonId"]
     plain = rank_within_groups(forms, keys, order, hot_group_rows=10**12)
-    split = rank_within_groups(forms, keys, order, hot_group_rows=100, sample_fraction=1.0)
-    assert "rangepartitioning" in plan_text(split).lower()
-    assert "rangepartitioning" not in plan_text(plain).lower()
-    pick = ["id", "seasonId", "rn"]
-    assert rows_of(plain.select(*pick)) == rows_of(split.select(*pick))
-    per_group = split.groupBy("seasonId").agg(F.count("*").alias("n"), F.max("rn").alias("m"), F.count_distinct("rn").alias("d"))
-    assert per_group.where((F.col("n") != F.col("m")) | (F.col("n") != F.col("d"))).count() == 0
+    split = rank_within_groups(forms, keys, order, hot_group_rows=hot_rows, sample_fraction=1.0)
+    assert "_piece" in plan_text(split)
+    assert "_piece" not in plan_text(plain)
+    assert split.columns == plain.columns
+    digest = F.xxhash64(*plain.columns)
+    assert split.count() == plain.count() == forms.count()
+    assert split.select(digest).exceptAll(plain.select(digest)).count() == 0
 
 
 def test_one_rank_one_per_member_and_season(spark, root):
@@ -112,12 +113,18 @@ def test_hot_null_group_with_tied_timestamps_ranks_like_a_plain_window(spark):
     order = latest_first_order("ts", "id")
     plain = rank_within_groups(forms, ["seasonId"], order, hot_group_rows=10**12)
     split = rank_within_groups(forms, ["seasonId"], order, hot_group_rows=10, sample_fraction=1.0)
-    assert "rangepartitioning" in plan_text(split).lower()
+    assert "_piece" in plan_text(split)
     assert rows_of(plain.select("id", "rn")) == rows_of(split.select("id", "rn"))
     nulls_last = split.where(F.col("seasonId").isNull() & F.col("ts").isNull()).agg(F.min("rn")).first()[0]
     assert nulls_last == 33
 
 
+def test_reports_without_ranks_do_not_rank(spark, root):
+    t = read_tables(spark, root)
+    for report in (rs.form_counts(t), rs.recent_inactive_bgc(t)):
+        assert "Window" not in plan_text(report)
+
+
 def test_sizing_grows_with_input_and_keeps_every_core_busy():
     from coachledger.session import sizing_conf
 
@@ -134,7 +141,7 @@ def test_status_report_with_hot_members_matches_the_spread_plan(spark, root):
     spread = rs.registration_status_report(t, hot_group_rows=10**12)
     hot = rs.registration_status_report(t, hot_group_rows=8, sample_fraction=1.0)
     assert hot_keys(t["registration"], ["memberId"], 8, 1.0).count() > 0
-    assert "rangepartitioning" in plan_text(hot).lower()
+    assert "_piece" in plan_text(hot)
     assert rows_of(spread) == rows_of(hot)
 
 
