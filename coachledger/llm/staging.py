@@ -1,4 +1,4 @@
-"""Tables a job writes once and reads several times, and gapless numbering of rows."""
+"""Gapless numbering of the rows of staged tables."""
 
 from __future__ import annotations
 
@@ -7,21 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coachledger.session import run_dir
+from coachledger.operators.pieces import staged
 
-PART = "_part"
-
-
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as Parquet under the session's shared folder, and read back.
+__all__ = ["PART", "numbered", "piece_starts", "staged"]
 
-    Every later read sees the same rows in the same partitions of record, on
-    any executor, so values such as a task's number may be stored and joined
-    on afterwards. The table stays until the shared folder is cleaned.
-    """
-    path = run_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+PART = "_part"
 
 
 def piece_starts(table: DataFrame, group: Sequence[str], name: str) -> DataFrame:
