@@ -27,6 +27,7 @@ from coachledger.llm.language_id import in_chunks
 from coachledger.llm.staging import staged
 from coachledger.llm.word_hashes import mixed, shingle_sets
 from coachledger.operators.graph import smallest_linked
+from coachledger.operators.joins import checked_broadcast
 
 BINS = 96
 BAND = 3
@@ -105,8 +106,8 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose documents share at least ``PERCENT`` of their joint shingles."""
-    wanted = pairs.select(F.explode(F.array("hub", "id")).alias("doc_id")).distinct()
-    sets = staged(full_sets(docs.join(wanted, "doc_id", "left_semi")), "shingle-sets")
+    wanted = staged(pairs.select(F.explode(F.array("hub", "id")).alias("doc_id")).distinct(), "paired-documents")
+    sets = staged(full_sets(docs.join(checked_broadcast(wanted), "doc_id", "left_semi")), "shingle-sets")
     both = (
         pairs.join(sets, "id")
         .withColumnRenamed("shingles", "_own")
