@@ -19,6 +19,13 @@ from coachledger.llm.near_duplicates import group_near_duplicates
 from coachledger.llm.packing import pack_pieces, token_pieces
 from coachledger.llm.personal_data import redact_personal_data
 from coachledger.llm.staging import staged
+from coachledger.operators.joins import checked_broadcast
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``."""
+    ids = staged(dropped.select("doc_id").distinct(), "dropped-documents")
+    return docs.join(checked_broadcast(ids), "doc_id", "left_anti").select(*docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,14 +35,12 @@ def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    dropped = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    return without(docs, group_near_duplicates(docs).where(~F.col("kept")))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark, also with other numbers or names."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    return without(docs, benchmark_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet")))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
