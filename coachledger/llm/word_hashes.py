@@ -66,14 +66,22 @@ def run_hashes(words: np.ndarray, length: int = RUN) -> np.ndarray:
     return mixed(total)
 
 
-def shingle_sets(texts: list[str], length: int = RUN) -> list[np.ndarray]:
-    """The distinct runs of each text, in ascending order of their hashes."""
+def run_sequences(texts: list[str], length: int = RUN) -> list[np.ndarray]:
+    """The hashes of the runs of each text, in the order of the text."""
     words, counts = word_hashes(texts)
     ends = np.cumsum(counts)
     runs = run_hashes(words, length) if len(words) >= length else words
+    return [
+        runs[end - count : end - length + 1] if count >= length else run_hashes(words[end - count : end], length)
+        for end, count in zip(ends.tolist(), counts.tolist())
+    ]
+
+
+def shingle_sets(texts: list[str], length: int = RUN) -> list[np.ndarray]:
+    """The distinct runs of each text, in ascending order of their hashes."""
     sets = []
-    for end, count in zip(ends.tolist(), counts.tolist()):
-        own = np.sort(runs[end - count : end - length + 1] if count >= length else run_hashes(words[end - count : end], length))
+    for runs in run_sequences(texts, length):
+        own = np.sort(runs)
         fresh = np.ones(len(own), dtype=bool)
         np.not_equal(own[1:], own[:-1], out=fresh[1:])
         sets.append(own[fresh])
