@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -21,16 +20,35 @@ _FIXED_WIDTH = {
 }
 
 
+def _sources(df: DataFrame) -> tuple:
+    """Each file source of ``df``: its paths with their times of change, and its length in bytes.
+
+    A table replaced under the same name differs in these. Only the paths that
+    were asked for are looked at, not the files below them.
+    """
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    leaves, found = df._jdf.queryExecution().analyzed().collectLeaves(), []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        if leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            location = leaf.relation().location()
+            paths = [location.rootPaths().apply(j) for j in range(location.rootPaths().size())]
+            changed = [path.getFileSystem(conf).getFileStatus(path).getModificationTime() for path in paths]
+            found.append((*map(str, paths), *changed, location.sizeInBytes()))
+    return tuple(found)
+
+
 def _cache_key(df: DataFrame, what: str) -> tuple:
-    files = hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()
-    return (what, id(df.sparkSession), df.semanticHash(), files)
+    return (what, id(df.sparkSession), df.semanticHash(), _sources(df))
 
 
 def measured_rows(df: DataFrame) -> int:
     """Row count of ``df``, taken once per plan and set of input files in a session.
 
     The count is a distributed aggregate (partial counts per task). Repeated
-    builds of the same report reuse it; new input files give a new count.
+    builds of the same report reuse it; changed input files give a new count.
     """
     key = _cache_key(df, "rows")
     if key not in _MEASURED:

@@ -8,7 +8,7 @@ same facts, and back-fill the weekly metrics over a range of report dates.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,18 +42,23 @@ def _now(now: str | Column) -> Column:
     return now if isinstance(now, Column) else timestamp_literal(now)
 
 
-def track_events(forms: DataFrame, keep: Sequence[str] = ("seasonId", "programId")) -> DataFrame:
+def track_events(
+    forms: DataFrame, keep: Sequence[str] = ("seasonId", "programId"), wanted: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """One row per form and track with the flag set and a submission time: (track, ts, keep...).
 
-    Both tracks come from a single scan: each form row yields up to two rows.
+    ``wanted`` may restrict the time. Both tracks come from a single scan:
+    forms with neither submission are filtered there, and each of the others
+    yields up to two rows.
     """
-    events = F.array(
-        *[
-            F.when(F.col(flag) & F.col(ts).isNotNull(), F.struct(F.lit(track).alias("track"), F.col(ts).alias("ts")))
-            for track, (flag, ts, _, _) in TRACKS.items()
-        ]
-    )
-    exploded = forms.select(*keep, F.explode(events).alias("_e")).where(F.col("_e").isNotNull())
+    found, events = None, []
+    for track, (flag, ts, _, _) in TRACKS.items():
+        counts = F.col(flag) & F.col(ts).isNotNull()
+        if wanted is not None:
+            counts = counts & wanted(F.col(ts))
+        found = counts if found is None else found | counts
+        events.append(F.when(counts, F.struct(F.lit(track).alias("track"), F.col(ts).alias("ts"))))
+    exploded = forms.where(found).select(*keep, F.explode(F.array(*events)).alias("_e")).where(F.col("_e").isNotNull())
     return exploded.select(F.col("_e.track").alias("track"), F.col("_e.ts").alias("ts"), *keep)
 
 
@@ -236,7 +241,7 @@ def reg_submissions_history(
     lo, hi = F.lit(d0.isoformat()).cast("date"), F.lit(d1.isoformat()).cast("date")
     keys = ["track", "seasonId", "programId"]
     last_end = F.convert_timezone(F.lit(zone), F.lit(config.UTC), hi.cast("timestamp_ntz"))
-    ev = track_events(t["registration"]).where(F.col("ts") <= last_end)
+    ev = track_events(t["registration"], wanted=lambda ts: ts <= last_end)
 
     cover = first_report_date_covering(F.col("ts"), zone)
     local = to_local(F.col("ts"), zone)
@@ -249,14 +254,14 @@ def reg_submissions_history(
     per_day = ev.groupBy(*keys, day.alias("report_date")).agg(
         F.count(F.lit(1)).alias("_arr"), F.count_if(in_shared_second & (cover > floor)).cast("bigint").alias("_edge")
     )
-    # A row for every report date from a group's first submission, so every date gets its sums.
-    grid = (
-        per_day.groupBy(*keys)
-        .agg(F.min("report_date").alias("_from"))
-        .select(*keys, F.explode(F.sequence(F.col("_from"), hi)).alias("report_date"), zero.alias("_arr"), zero.alias("_edge"))
+    # Each day with submissions also gives the days up to the next one, so every report date has a row.
+    following = F.lead("report_date").over(Window.partitionBy(*keys).orderBy("report_date"))
+    first = F.col("_date") == F.col("report_date")
+    filled = per_day.withColumn("_until", F.coalesce(F.date_sub(following, 1), hi)).select(
+        *keys, "report_date", "_arr", "_edge", F.explode(F.sequence("report_date", "_until")).alias("_date")
     )
-    filled = per_day.unionByName(grid).groupBy(*keys, "report_date").agg(
-        F.sum("_arr").alias("_arr"), F.sum("_edge").alias("_edge")
+    filled = filled.select(
+        *keys, F.col("_date").alias("report_date"), *[F.when(first, F.col(c)).otherwise(zero).alias(c) for c in ("_arr", "_edge")]
     )
     by_day = Window.partitionBy(*keys).orderBy(F.unix_date("report_date"))
     week = by_day.rangeBetween(-(config.WINDOW_DAYS - 1), 0)
@@ -281,8 +286,7 @@ def window_only_metrics(t: Tables, window: ReportWindow) -> DataFrame:
         .select(F.lit("associations").alias("block"), "seasonId", "programId", "windowed_count")
     )
     subs = (
-        track_events(t["registration"])
-        .where(window.contains(F.col("ts")))
+        track_events(t["registration"], wanted=window.contains)
         .groupBy(F.concat(F.col("track"), F.lit("_submissions")).alias("block"), "seasonId", "programId")
         .agg(F.count(F.lit(1)).alias("windowed_count"))
     )

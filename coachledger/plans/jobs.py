@@ -54,7 +54,7 @@ def season_activity_daily_run(
     The snapshot is ``season_activity_MM_DD_YYYY`` for the report date; the
     report's clock is the run instant.
     """
-    day = parse_report_date(report_date) if report_date else previous_local_day(run_instant, zone)
+    day = parse_report_date(report_date) if report_date is not None else previous_local_day(run_instant, zone)
     now = parse_instant(run_instant).isoformat(sep=" ")
     name = snapshot_name("season_activity", day)
     report = season_activity_report(t, day.isoformat(), now=now, zone=zone)
@@ -109,14 +109,18 @@ def ad_hoc_report_run(
     prefix: str | None = None,
     run_instant: str = config.DEFAULT_NOW,
     fmt: str = "csv",
+    report_name: str | None = None,
 ) -> DataFrame:
-    """Run user-supplied report text and save it as ``<prefix or Report>_MM_DD_YYYY``.
+    """Run user-supplied report text and save it as ``<name>_MM_DD_YYYY``.
+
+    The name is the prefix, else ``report_name`` (such as the name of the file
+    that the text came from), else ``Report``.
 
     The snapshot is dated by the report date if one is given, else by the
     run instant's UTC date; the same date is bound into the query.
     """
-    day = parse_report_date(report_date) if report_date else parse_instant(run_instant).date()
-    name = snapshot_name(prefix, day)
+    day = parse_report_date(report_date) if report_date is not None else parse_instant(run_instant).date()
+    name = snapshot_name(prefix or report_name, day)
     report = dated_sql_report(spark, t, sql_text, day, parse_instant(run_instant).isoformat(sep=" "))
     _, rows = export_snapshot(report, output_root, name, fmt)
     return spark.createDataFrame([(name, day, rows)], RUN_SCHEMA)

@@ -1,48 +1,33 @@
--- Weekly form activity per live season, for the report date bound as :report_date
--- (a DATE) and the clock bound as :now (a TIMESTAMP_NTZ in UTC). The week ends at
--- the Eastern midnight opening the report date and starts 7 days and 1 second
--- earlier on the Eastern wall clock; both ends are inclusive.
-WITH per_season AS (
+-- Forms of the report week per live season, on the registration and the background-check
+-- track: submitted, required, and required but still outstanding. :report_date is a DATE and
+-- :now a TIMESTAMP_NTZ in UTC. The week ends at the Eastern midnight that opens the report
+-- date and starts 7 days and 1 second earlier on the Eastern clock; both ends count.
+WITH week AS (
+  SELECT
+    convert_timezone('America/New_York', 'UTC', CAST(:report_date AS TIMESTAMP_NTZ)) AS week_end,
+    convert_timezone('America/New_York', 'UTC', CAST(:report_date AS TIMESTAMP_NTZ) - INTERVAL '7 00:00:01' DAY TO SECOND) AS week_start
+),
+forms AS (
   SELECT
     seasonId,
-    count_if(active AND submittedDate <= convert_timezone('America/New_York', 'UTC', CAST(:report_date AS TIMESTAMP_NTZ))) AS reg_submitted_cumulative,
-    count_if(active AND submittedDate BETWEEN convert_timezone('America/New_York', 'UTC', timestampadd(SECOND, -1, timestampadd(DAY, -7, CAST(:report_date AS TIMESTAMP_NTZ))))
-                 AND convert_timezone('America/New_York', 'UTC', CAST(:report_date AS TIMESTAMP_NTZ))) AS reg_submitted_in_week,
-    count_if(active AND createdDate BETWEEN convert_timezone('America/New_York', 'UTC', timestampadd(SECOND, -1, timestampadd(DAY, -7, CAST(:report_date AS TIMESTAMP_NTZ))))
-                 AND convert_timezone('America/New_York', 'UTC', CAST(:report_date AS TIMESTAMP_NTZ))) AS reg_required,
-    count_if(active AND createdDate BETWEEN convert_timezone('America/New_York', 'UTC', timestampadd(SECOND, -1, timestampadd(DAY, -7, CAST(:report_date AS TIMESTAMP_NTZ))))
-                 AND convert_timezone('America/New_York', 'UTC', CAST(:report_date AS TIMESTAMP_NTZ)) AND submittedDate IS NULL
-             AND registrationStatus IS NOT NULL
-             AND lower(rtrim(registrationStatus)) NOT IN ('provided', 'provided_hardcopy', 'completed_previously')) AS reg_outstanding,
-    count_if(bgcActive AND bgcSubmittedDate <= convert_timezone('America/New_York', 'UTC', CAST(:report_date AS TIMESTAMP_NTZ))) AS bgc_submitted_cumulative,
-    count_if(bgcActive AND bgcSubmittedDate BETWEEN convert_timezone('America/New_York', 'UTC', timestampadd(SECOND, -1, timestampadd(DAY, -7, CAST(:report_date AS TIMESTAMP_NTZ))))
-                 AND convert_timezone('America/New_York', 'UTC', CAST(:report_date AS TIMESTAMP_NTZ))) AS bgc_submitted_in_week,
-    count_if(bgcActive AND createdDate BETWEEN convert_timezone('America/New_York', 'UTC', timestampadd(SECOND, -1, timestampadd(DAY, -7, CAST(:report_date AS TIMESTAMP_NTZ))))
-                 AND convert_timezone('America/New_York', 'UTC', CAST(:report_date AS TIMESTAMP_NTZ))) AS bgc_required,
-    count_if(bgcActive AND createdDate BETWEEN convert_timezone('America/New_York', 'UTC', timestampadd(SECOND, -1, timestampadd(DAY, -7, CAST(:report_date AS TIMESTAMP_NTZ))))
-                 AND convert_timezone('America/New_York', 'UTC', CAST(:report_date AS TIMESTAMP_NTZ)) AND bgcSubmittedDate IS NULL
-             AND bgcStatus IS NOT NULL
-             AND lower(rtrim(bgcStatus)) NOT IN ('provided', 'provided_hardcopy', 'completed_previously')) AS bgc_outstanding
-  FROM registration
-  GROUP BY seasonId
+    active AND submittedDate BETWEEN week_start AND week_end AS reg_submitted,
+    active AND createdDate BETWEEN week_start AND week_end AS reg_required,
+    submittedDate IS NULL AND lower(rtrim(registrationStatus)) NOT IN ('provided', 'provided_hardcopy', 'completed_previously') AS reg_open,
+    bgcActive AND bgcSubmittedDate BETWEEN week_start AND week_end AS bgc_submitted,
+    bgcActive AND createdDate BETWEEN week_start AND week_end AS bgc_required,
+    bgcSubmittedDate IS NULL AND lower(rtrim(bgcStatus)) NOT IN ('provided', 'provided_hardcopy', 'completed_previously') AS bgc_open
+  FROM registration CROSS JOIN week
 )
 SELECT
-  :report_date AS report_date,
   s.SeasonId,
-  s.SeasonShortName,
-  o.OrgName,
-  p.name AS ProgramName,
-  coalesce(f.reg_submitted_cumulative, 0) AS reg_submitted_cumulative,
-  coalesce(f.reg_submitted_in_week, 0) AS reg_submitted_in_week,
-  coalesce(f.reg_required, 0) AS reg_required,
-  coalesce(f.reg_outstanding, 0) AS reg_outstanding,
-  coalesce(f.bgc_submitted_cumulative, 0) AS bgc_submitted_cumulative,
-  coalesce(f.bgc_submitted_in_week, 0) AS bgc_submitted_in_week,
-  coalesce(f.bgc_required, 0) AS bgc_required,
-  coalesce(f.bgc_outstanding, 0) AS bgc_outstanding
+  first(s.SeasonShortName) AS SeasonShortName,
+  count_if(f.reg_submitted) AS reg_submitted,
+  count_if(f.reg_required) AS reg_required,
+  count_if(f.reg_required AND f.reg_open) AS reg_outstanding,
+  count_if(f.bgc_submitted) AS bgc_submitted,
+  count_if(f.bgc_required) AS bgc_required,
+  count_if(f.bgc_required AND f.bgc_open) AS bgc_outstanding
 FROM season s
-JOIN program p ON p.id = s.programId
-JOIN organization o ON o.OrgId = p.orgId
-LEFT JOIN per_season f ON f.seasonId = s.SeasonId
+LEFT JOIN forms f ON f.seasonId = s.SeasonId
 WHERE s.DefaultEndDate >= :now
-ORDER BY lower(rtrim(o.OrgName)) NULLS FIRST, s.SeasonId
+GROUP BY s.SeasonId

@@ -286,13 +286,18 @@ def registration_status_run(spark: SparkSession, root: str) -> DataFrame:
 
 def dated_sql_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the stored weekly form SQL report with its report date bound as a typed parameter."""
-    tables = read_tables(spark, root, ["registration", "season", "program", "organization"])
+    tables = read_tables(spark, root)
     return jobs.dated_sql_report(spark, tables, jobs.stored_report("weekly_form_activity"))
 
 
+def weekly_form_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per live season: both tracks' forms submitted, required and outstanding in the report week."""
+    return jobs.dated_sql_report(spark, read_tables(spark, root, ["season", "registration"]), jobs.stored_report("weekly_form_activity"))
+
+
 def ad_hoc_report_run(spark: SparkSession, root: str) -> DataFrame:
-    """Run report SQL text over the registered tables and save it as a dated, prefixed snapshot."""
-    tables = read_tables(spark, root, ["registration", "season", "program", "organization"])
+    """Run report SQL text over all tables and save it as a dated, prefixed snapshot."""
+    tables = read_tables(spark, root)
     return jobs.ad_hoc_report_run(
         spark, tables, jobs.stored_report("weekly_form_activity"), run_dir(spark, "snapshots"),
         report_date=config.DEFAULT_REPORT_DATE, prefix="weekly",

@@ -1,8 +1,8 @@
 """Loading raw extracts into clean tables, with bad rows set aside.
 
 Each column is converted to the table's documented type with ``try_cast``;
-a row is bad when a present value does not convert or its key column is
-NULL. Bad rows keep their raw values (as text) in a quarantine folder per
+a row is bad when a present value does not convert without loss, its record
+does not fit the columns, or its key column is NULL. Bad rows keep their raw values (as text) in a quarantine folder per
 table; clean rows are written as Parquet. Repeated rows and repeated keys are
 kept, since the reports count rows.
 """
@@ -10,12 +10,15 @@ kept, since the reports count rows.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from coachledger.schemas import KEY_COLUMNS, SCHEMAS, TABLE_NAMES
+from coachledger.sources.sinks import CSV_READ_OPTIONS, restored_text
 from coachledger.sources.tables import table_path
 
 EXTRACT_SUMMARY = StructType(
@@ -28,37 +31,54 @@ EXTRACT_SUMMARY = StructType(
 )
 
 
+# A delimited record that does not fit the table's columns is kept here whole.
+CORRUPT = "_corrupt_record"
+
+
 def _raw(spark: SparkSession, path: str, name: str, fmt: str) -> DataFrame:
+    """An extract's documented columns, before conversion.
+
+    Delimited text is read as the library's own exports are written, every
+    column as text. Parquet columns are read in the documented type, or in the
+    type they were stored in when that differs.
+    """
+    fields = SCHEMAS[name].fields
     if fmt == "parquet":
-        return spark.read.parquet(path)
+        stored = {f.name.lower(): f for f in spark.read.parquet(path).schema.fields}
+        present = [(f, stored[f.name.lower()]) for f in fields if f.name.lower() in stored]
+        return spark.read.schema(StructType([StructField(own.name, own.dataType, True) for _, own in present])).parquet(path)
     if fmt == "csv":
-        # Every column as text: conversion happens below, row by row.
-        text = StructType([StructField(f.name, StringType(), True) for f in SCHEMAS[name].fields])
-        return spark.read.schema(text).option("header", "true").option("mode", "PERMISSIVE").csv(path)
+        text = StructType([StructField(f.name, StringType(), True) for f in fields] + [StructField(CORRUPT, StringType(), True)])
+        options = {**CSV_READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+        raw = spark.read.schema(text).options(**options).csv(path)
+        return raw.select(*[restored_text(f.name) for f in fields], CORRUPT)
     raise ValueError(f"unknown format {fmt!r}")
 
 
 def typed_with_flag(raw: DataFrame, name: str) -> DataFrame:
-    """The documented columns converted to their types, plus ``_bad`` (unconvertible value or NULL key)."""
+    """The documented columns converted to their types, plus ``_raw`` and ``_bad``.
+
+    A row is bad when its record is corrupt, its key is NULL, or a value has no
+    equal in the documented type (``1.7`` is no whole number).
+    """
     present = {c.lower(): c for c in raw.columns}
-    cols, bad_parts = [], []
+    cols, bad = [], [F.col(CORRUPT).isNotNull()] if CORRUPT in raw.columns else []
     for field in SCHEMAS[name].fields:
         src = present.get(field.name.lower())
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        converted = F.col(src).try_cast(field.dataType) if raw.schema[src].dataType != field.dataType else F.col(src)
+        stored = raw.schema[src].dataType
+        converted = F.col(src).try_cast(field.dataType) if stored != field.dataType else F.col(src)
         cols.append(converted.alias(field.name))
-        bad_parts.append(F.col(src).isNotNull() & converted.isNull())
+        if stored != field.dataType:
+            same = converted.isNotNull() if isinstance(stored, StringType) else converted.try_cast(stored).eqNullSafe(F.col(src))
+            bad.append(F.col(src).isNotNull() & ~same)
     key = KEY_COLUMNS.get(name)
-    raw_text = [F.col(present[f.name.lower()]).cast("string").alias(f.name) for f in SCHEMAS[name].fields if f.name.lower() in present]
-    out = raw.select(*cols, F.struct(*raw_text).alias("_raw"), *[p.alias(f"_b{i}") for i, p in enumerate(bad_parts)])
-    bad = F.lit(False)
-    for i in range(len(bad_parts)):
-        bad = bad | F.col(f"_b{i}")
     if key is not None:
-        bad = bad | F.col(key).isNull()
-    return out.withColumn("_bad", bad).drop(*[f"_b{i}" for i in range(len(bad_parts))])
+        bad.append(F.col(present[key.lower()]).isNull() if key.lower() in present else F.lit(True))
+    text = [F.col(c).cast("string").alias(c) for c in raw.columns]
+    return raw.select(*cols, F.struct(*text).alias("_raw"), reduce(or_, bad, F.lit(False)).alias("_bad"))
 
 
 def extract_table(spark: SparkSession, source: str, name: str, out_root: str, fmt: str = "parquet") -> tuple[int, int]:

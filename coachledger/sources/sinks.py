@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -55,6 +55,11 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv") -> int:
     return int(obs.get["rows"])
 
 
+def restored_text(name: str) -> Column:
+    """A text column read with ``CSV_READ_OPTIONS``, with its quoted empty fields as ''."""
+    return F.when(F.col(name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(name)).alias(name)
+
+
 def read_report(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:
     """Read an exported report back with the given schema."""
     if fmt != "csv":
@@ -62,9 +67,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
     return df.select(
         *[
-            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, StringType)
-            else F.col(f.name)
+            restored_text(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
             for f in schema.fields
         ]
     )

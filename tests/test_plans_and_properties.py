@@ -145,6 +145,28 @@ def test_status_report_with_hot_members_matches_the_spread_plan(spark, root):
     assert rows_of(spread) == rows_of(hot)
 
 
+def test_a_table_replaced_under_its_name_is_measured_again(spark, tmp_path):
+    from coachledger.operators.joins import measured_rows
+
+    path = str(tmp_path / "t")
+    spark.range(5).write.parquet(path)
+    assert measured_rows(spark.read.parquet(path)) == 5
+    spark.range(9).write.mode("overwrite").parquet(path)
+    assert measured_rows(spark.read.parquet(path)) == 9
+
+
+@pytest.mark.parametrize("name", ["reg_submissions_history", "window_only_metrics"])
+def test_submission_reports_scan_forms_once_with_date_filters(spark, root, name):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = plan_text(getattr(queries, name)(spark, root))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "registration.parquet" in line]
+    assert len(scans) == 1
+    assert "LessThanOrEqual(submittedDate" in scans[0]
+
+
 def test_broadcast_needs_both_row_and_byte_bounds(spark):
     from coachledger.operators.joins import checked_broadcast, measured_size
 

@@ -381,3 +381,25 @@ def test_scope_keeps_whole_table_ranks(spark):
     assert [(r.registrationFormId, r.rn, r.regStatusDupIndicator) for r in rows] == [(1, 2, "OLD_ACTIVE_ANOMALY")]
     assert rs.scoped_registration_report(t, members=[71], require_league=False).count() == 0
     assert rs.scoped_registration_report(t, programs=[11], require_league=False).collect()[0].rn == 1
+
+
+def test_stored_weekly_form_report(spark):
+    from coachledger.plans import jobs
+
+    end, start = ts("2026-01-11 05:00:00"), ts("2026-01-04 04:59:59")
+    early, old = ts("2026-01-04 04:59:58"), ts("2025-12-01 00:00:00")
+    forms = [
+        {"id": 1, "seasonId": 1, "active": True, "createdDate": start, "submittedDate": end, "registrationStatus": "Pending"},
+        {"id": 2, "seasonId": 1, "active": True, "createdDate": end, "registrationStatus": "pending "},
+        {"id": 3, "seasonId": 1, "active": True, "createdDate": start, "registrationStatus": "PROVIDED "},
+        {"id": 4, "seasonId": 1, "active": None, "createdDate": start, "bgcActive": True, "bgcStatus": "REQUIRED"},
+        {"id": 5, "seasonId": 1, "active": True, "createdDate": early, "submittedDate": early, "bgcActive": True, "bgcSubmittedDate": start},
+        {"id": 6, "seasonId": 2, "active": True, "createdDate": start},
+    ]
+    seasons = [
+        {"SeasonId": 1, "programId": 1, "SeasonShortName": "Fall ", "DefaultEndDate": ts("2026-03-01 00:00:00")},
+        {"SeasonId": 2, "programId": 1, "DefaultEndDate": old},
+        {"SeasonId": 3, "programId": 1, "DefaultEndDate": ts("2026-01-12 11:00:00")},
+    ]
+    report = jobs.dated_sql_report(spark, make_tables(spark, registration=forms, season=seasons), jobs.stored_report("weekly_form_activity"))
+    assert sorted(map(tuple, report.collect())) == [(1, "Fall ", 1, 3, 1, 1, 1, 1), (3, None, 0, 0, 0, 0, 0, 0)]

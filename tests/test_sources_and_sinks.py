@@ -89,6 +89,49 @@ def test_extract_quarantines_unreadable_and_keyless_rows(spark):
     assert sorted(r.OrgName for r in bad.collect()) == ["Bad Key", "No Key"]
 
 
+def test_extract_reads_the_librarys_own_text_export(spark):
+    src = scratch()
+    rows = [(1, 'Says "hi", twice\nand leaves', ""), (2, None, "Active"), (3, " blanks ", None)]
+    df = spark.createDataFrame(rows, SCHEMAS["organization"])
+    export_report(df, os.path.join(src, "organization"), "csv")
+    summary = extract_tables(spark, src, os.path.join(src, "out"), ["organization"], fmt="csv").collect()
+    assert [tuple(r) for r in summary] == [("organization", 3, 0, 3)]
+    assert sorted(map(tuple, spark.read.parquet(os.path.join(src, "out", "clean", "organization")).collect())) == rows
+
+
+def test_extract_quarantines_lossy_values_and_misshapen_records(spark):
+    src = scratch()
+    stored = spark.createDataFrame([(1.0, "Whole", "Active"), (1.7, "Part", "Active")], "OrgId double, OrgName string, orgStatus string")
+    stored.write.parquet(os.path.join(src, "organization.parquet"))
+    summary = extract_tables(spark, src, os.path.join(src, "out"), ["organization"]).collect()
+    assert [tuple(r) for r in summary] == [("organization", 2, 1, 1)]
+    os.makedirs(os.path.join(src, "organization"))
+    with open(os.path.join(src, "organization", "part-0.csv"), "w") as fh:
+        fh.write("OrgId,OrgName,orgStatus\n1,North,Active\n2,Too,Many,Fields\n3,Few\n")
+    summary = extract_tables(spark, src, os.path.join(src, "out2"), ["organization"], fmt="csv").collect()
+    assert [tuple(r) for r in summary] == [("organization", 3, 2, 1)]
+
+
+def test_report_text_runs_over_every_table(spark, root):
+    text = "SELECT (SELECT count(*) FROM coach_class) AS courses, (SELECT count(*) FROM email_log) AS messages"
+    tables = read_tables(spark, root)
+    out = scratch()
+    run = jobs.ad_hoc_report_run(spark, tables, text, out, report_date="2026-01-11", report_name="Volumes").first()
+    assert run.snapshot_name == "Volumes_01_11_2026" and run.rows_written == 1
+    row = spark.read.option("header", True).csv(os.path.join(out, run.snapshot_name)).first()
+    assert (int(row.courses), int(row.messages)) == (tables["coach_class"].count(), tables["email_log"].count())
+    assert jobs.ad_hoc_report_run(spark, tables, text, out, prefix="p", report_name="Volumes").first().snapshot_name.startswith("p_")
+
+
+def test_an_empty_report_date_is_rejected(spark, root):
+    tables, out = read_tables(spark, root), scratch()
+    with pytest.raises(ValueError):
+        jobs.season_activity_daily_run(spark, tables, out, report_date="")
+    with pytest.raises(ValueError):
+        jobs.ad_hoc_report_run(spark, tables, "SELECT 1 AS one", out, report_date="")
+    assert os.listdir(out) == []
+
+
 def test_extract_summary_adds_up(spark, root):
     rows = queries.source_table_extract(spark, root).collect()
     assert len(rows) == 12
