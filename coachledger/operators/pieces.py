@@ -10,8 +10,10 @@ it reads and whichever executor runs it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachledger.session import run_dir
@@ -38,3 +40,21 @@ def ordered_pieces(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = df.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], *order)
     return staged(dealt.withColumn(PIECE, F.spark_partition_id()), purpose)
+
+
+def carried_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, purpose: str) -> DataFrame:
+    """``df`` with each NULL ``value`` replaced by the last one before it in its group of ``keys``.
+
+    Rows follow each other in the ascending order of the columns ``order``,
+    NULLs first; end it with a unique column. Rows with a NULL key are a group
+    of their own. Groups of any size are spread over their pieces.
+    """
+    rows = ordered_pieces(df, keys, [F.col(c).asc_nulls_first() for c in order], purpose)
+    so_far = Window.partitionBy(*keys, PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    near = rows.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+    ends = rows.groupBy(*keys, PIECE).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_end"))
+    before = Window.partitionBy(*keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    far = ends.select(*[F.col(k).alias(f"_of_{k}") for k in (*keys, PIECE)], F.last("_end", ignorenulls=True).over(before).alias("_far"))
+    same = reduce(and_, [near[k].eqNullSafe(far[f"_of_{k}"]) for k in (*keys, PIECE)])
+    values = {c: F.coalesce(value, "_far").alias(value) if c == value else F.col(c) for c in df.columns}
+    return near.join(far, same).select(*values.values())

@@ -9,15 +9,21 @@ reaches the driver.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from importlib import resources
+from pathlib import PurePosixPath
 from zoneinfo import ZoneInfo
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from coachledger import config
 from coachledger.functions.time import parse_instant, parse_report_date
+from coachledger.operators.pieces import staged
 from coachledger.plans.registration_status import registration_status_report
 from coachledger.plans.season_activity import season_activity_report
 from coachledger.schemas import SCHEMAS
@@ -25,6 +31,7 @@ from coachledger.sources.sinks import export_report, export_snapshot, read_repor
 from coachledger.sources.tables import register_views
 
 Tables = Mapping[str, DataFrame]
+logger = logging.getLogger(__name__)
 
 RUN_SCHEMA = StructType(
     [StructField("snapshot_name", StringType()), StructField("report_date", DateType()), StructField("rows_written", LongType())]
@@ -74,8 +81,8 @@ def registration_status_run(
 
 
 def stored_report(name: str) -> str:
-    """Text of a report query shipped with the library (``<name>.sql``)."""
-    return resources.files("coachledger.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """Text of a report query shipped with the library (``stored/<name>.sql``)."""
+    return resources.files("coachledger.plans").joinpath("stored", f"{name}.sql").read_text(encoding="utf-8")
 
 
 def dated_sql_report(
@@ -126,6 +133,41 @@ def ad_hoc_report_run(
     return spark.createDataFrame([(name, day, rows)], RUN_SCHEMA)
 
 
+@dataclass(frozen=True)
+class Report:
+    """Report text with the path it came from, an optional name prefix and an optional report date."""
+
+    text: str
+    source: str = ""
+    prefix: str | None = None
+    report_date: str | None = None
+
+
+def report_batch_run(
+    spark: SparkSession, t: Tables, reports: Sequence[Report], output_root: str, run_instant: str = config.DEFAULT_NOW
+) -> DataFrame:
+    """Run every report and keep each result as a dated snapshot; one row per report says how it went.
+
+    A snapshot is named after the prefix, else the source's file name, else
+    ``Report``. A result is computed in full before its snapshot is written, so
+    a report that fails leaves an earlier snapshot as it was and no part of a
+    new one, and the others run all the same.
+    """
+    rows = []
+    for report in reports:
+        name = snapshot_name(report.prefix or PurePosixPath(report.source).stem or None, report.report_date or None, run_instant)
+        day = report.report_date or parse_instant(run_instant).date()
+        try:
+            found = dated_sql_report(spark, t, report.text, day, run_instant)
+            kept = staged(found.withColumn("_row", F.monotonically_increasing_id()), "report-results")
+            _, count = export_snapshot(kept.orderBy("_row").drop("_row"), output_root, name)
+            rows.append((report.source, name, "OK", count))
+        except PySparkException as failure:
+            logger.warning("report %r failed: %s", report.source, failure)
+            rows.append((report.source, None, "FAILED", None))
+    return spark.createDataFrame(rows, "source string, snapshot_name string, status string, rows_written bigint")
+
+
 def dated_snapshot_export(
     spark: SparkSession,
     df: DataFrame,

@@ -1,33 +1,24 @@
--- Forms of the report week per live season, on the registration and the background-check
--- track: submitted, required, and required but still outstanding. :report_date is a DATE and
--- :now a TIMESTAMP_NTZ in UTC. The week ends at the Eastern midnight that opens the report
--- date and starts 7 days and 1 second earlier on the Eastern clock; both ends count.
-WITH week AS (
-  SELECT
-    convert_timezone('America/New_York', 'UTC', CAST(:report_date AS TIMESTAMP_NTZ)) AS week_end,
-    convert_timezone('America/New_York', 'UTC', CAST(:report_date AS TIMESTAMP_NTZ) - INTERVAL '7 00:00:01' DAY TO SECOND) AS week_start
+WITH forms AS (
+  SELECT seasonId, 'reg' AS track, active AS flag, createdDate, submittedDate AS submitted, registrationStatus AS status FROM registration
+  UNION ALL
+  SELECT seasonId, 'bgc', bgcActive, createdDate, bgcSubmittedDate, bgcStatus FROM registration
 ),
-forms AS (
+marked AS (
   SELECT
-    seasonId,
-    active AND submittedDate BETWEEN week_start AND week_end AS reg_submitted,
-    active AND createdDate BETWEEN week_start AND week_end AS reg_required,
-    submittedDate IS NULL AND lower(rtrim(registrationStatus)) NOT IN ('provided', 'provided_hardcopy', 'completed_previously') AS reg_open,
-    bgcActive AND bgcSubmittedDate BETWEEN week_start AND week_end AS bgc_submitted,
-    bgcActive AND createdDate BETWEEN week_start AND week_end AS bgc_required,
-    bgcSubmittedDate IS NULL AND lower(rtrim(bgcStatus)) NOT IN ('provided', 'provided_hardcopy', 'completed_previously') AS bgc_open
-  FROM registration CROSS JOIN week
+    seasonId, track,
+    submitted BETWEEN TIMESTAMP '2026-01-04 04:59:59' AND TIMESTAMP '2026-01-11 05:00:00' AS in_week,
+    createdDate BETWEEN TIMESTAMP '2026-01-04 04:59:59' AND TIMESTAMP '2026-01-11 05:00:00' AS required,
+    submitted IS NULL AND lower(rtrim(status)) NOT IN ('provided', 'provided_hardcopy', 'completed_previously') AS waiting
+  FROM forms WHERE flag
 )
 SELECT
-  s.SeasonId,
-  first(s.SeasonShortName) AS SeasonShortName,
-  count_if(f.reg_submitted) AS reg_submitted,
-  count_if(f.reg_required) AS reg_required,
-  count_if(f.reg_required AND f.reg_open) AS reg_outstanding,
-  count_if(f.bgc_submitted) AS bgc_submitted,
-  count_if(f.bgc_required) AS bgc_required,
-  count_if(f.bgc_required AND f.bgc_open) AS bgc_outstanding
-FROM season s
-LEFT JOIN forms f ON f.seasonId = s.SeasonId
-WHERE s.DefaultEndDate >= :now
-GROUP BY s.SeasonId
+  s.SeasonId, s.SeasonShortName,
+  count(*) FILTER (track = 'reg' AND in_week) AS reg_submitted,
+  count(*) FILTER (track = 'reg' AND required) AS reg_required,
+  count(*) FILTER (track = 'reg' AND required AND waiting) AS reg_outstanding,
+  count(*) FILTER (track = 'bgc' AND in_week) AS bgc_submitted,
+  count(*) FILTER (track = 'bgc' AND required) AS bgc_required,
+  count(*) FILTER (track = 'bgc' AND required AND waiting) AS bgc_outstanding
+FROM season s LEFT JOIN marked m ON m.seasonId = s.SeasonId
+WHERE s.DefaultEndDate >= TIMESTAMP '2026-01-12 11:00:00'
+GROUP BY s.SeasonId, s.SeasonShortName

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coachledger import config
 from coachledger.functions.time import report_window
 from coachledger.plans import diagnostics as dg
-from coachledger.plans import jobs
+from coachledger.plans import follow_up, jobs
 from coachledger.plans import registration_status as rs
 from coachledger.plans import season_activity as sa
 from coachledger.session import run_dir
@@ -271,6 +271,22 @@ def person_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return dg.person_identity_clusters(read_tables(spark, root, ["person", "contact_method"]))
 
 
+def coach_clearance_list(spark: SparkSession, root: str) -> DataFrame:
+    """Coaches of live seasons and what their program still lacks from them."""
+    names = ["person_object_role", "division", "season", "program", "registration", "coach_class", "org_member", "person"]
+    return follow_up.coach_clearance_list(read_tables(spark, root, names))
+
+
+def carried_over_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Current background checks traced to the original submission they rest on."""
+    return follow_up.carried_over_checks(read_tables(spark, root, ["registration"]))
+
+
+def reminder_response(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and track: forms reminded of, those then handed in, and how soon."""
+    return follow_up.reminder_response(read_tables(spark, root, ["registration", "org_member", "contact_method", "email_log"]))
+
+
 # ---------------------------------------------------------------- runs, sources and sinks
 
 
@@ -304,6 +320,22 @@ def ad_hoc_report_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def report_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run a batch of reports over all tables, one of which fails, and account for each."""
+    tables = read_tables(spark, root)
+    day = config.DEFAULT_REPORT_DATE
+    counts = " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in sorted(tables))
+    reports = [
+        jobs.Report("SELECT * FROM season_activity_report", "stored/season_week.sql", report_date=day),
+        jobs.Report(jobs.stored_report("weekly_form_activity"), "stored/form_week.sql", prefix="forms", report_date=day),
+        jobs.Report("SELECT * FROM coach_class WHERE OverallDateCompleted IS NULL", "stored/courses.open.sql"),
+        jobs.Report(counts),
+        jobs.Report("SELECT * FROM no_such_table", "stored/broken.sql"),
+    ]
+    views = {**tables, "season_activity_report": sa.season_activity_report(tables, day)}
+    return jobs.report_batch_run(spark, views, reports, run_dir(spark, "snapshots"))
+
+
 def dated_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     """Store the season table as a dated snapshot, replacing an earlier one of the same name."""
     return jobs.dated_snapshot_export(spark, read_table(spark, root, "season"), run_dir(spark, "snapshots"))

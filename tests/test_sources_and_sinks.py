@@ -123,6 +123,24 @@ def test_report_text_runs_over_every_table(spark, root):
     assert jobs.ad_hoc_report_run(spark, tables, text, out, prefix="p", report_name="Volumes").first().snapshot_name.startswith("p_")
 
 
+def test_a_batch_of_reports_accounts_for_each(spark, root):
+    tables, out = read_tables(spark, root), scratch()
+    got = {r.source: tuple(r)[1:] for r in queries.report_batch_run(spark, root).collect()}
+    assert got == {
+        "stored/season_week.sql": ("season_week_01_11_2026", "OK", queries.season_activity_report(spark, root).count()),
+        "stored/form_week.sql": ("forms_01_11_2026", "OK", queries.weekly_form_activity(spark, root).count()),
+        "stored/courses.open.sql": ("courses.open_01_12_2026", "OK", tables["coach_class"].where("OverallDateCompleted IS NULL").count()),
+        "": ("Report_01_12_2026", "OK", 12),
+        "stored/broken.sql": (None, "FAILED", None),
+    }
+    ordered = jobs.Report("SELECT OrgId FROM organization ORDER BY OrgId DESC", "a/orgs.sql")
+    failing = jobs.Report("SELECT raise_error(OrgName) AS x FROM organization", "b/orgs.sql")
+    assert [r.status for r in jobs.report_batch_run(spark, tables, [ordered, failing], out).collect()] == ["OK", "FAILED"]
+    assert os.listdir(out) == ["orgs_01_12_2026"]
+    ids = [int(r.OrgId) for r in spark.read.option("header", True).csv(os.path.join(out, "orgs_01_12_2026")).collect()]
+    assert ids == sorted(ids, reverse=True) and len(ids) == tables["organization"].count()
+
+
 def test_an_empty_report_date_is_rejected(spark, root):
     tables, out = read_tables(spark, root), scratch()
     with pytest.raises(ValueError):
