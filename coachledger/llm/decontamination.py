@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachledger.llm.language_id import in_chunks
-from coachledger.llm.staging import staged
+from coachledger.llm.staging import small_batches, staged
 from coachledger.llm.word_hashes import RUN, hashes_of_spans, mixed, run_hashes
 
 # Units that count as such after a number.
@@ -113,7 +113,7 @@ def template_windows(texts: DataFrame, marks: np.ndarray | None = None) -> DataF
                 yield pd.DataFrame(rows, columns=["id", "position", "count", "window", "slots"])
 
     wanted = texts.where(F.col("id").isNotNull() & F.col("text").isNotNull()).select("id", "text")
-    return wanted.mapInPandas(cut, "id long, position int, count int, window long, slots array<string>")
+    return small_batches(wanted).mapInPandas(cut, "id long, position int, count int, window long, slots array<string>")
 
 
 def bitmap_of(windows: DataFrame) -> np.ndarray:

@@ -23,8 +23,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coachledger.llm.staging import small_batches
+
 BLOCK = 256
-CHUNK_LETTERS = 1_000_000
+CHUNK_LETTERS = 500_000
 UNKNOWN = "und"
 MAX_ENTROPY = 10.0  # text of a learned language takes 2 to 6 bits a letter, random letters over 12
 
@@ -202,7 +204,7 @@ def with_language(docs: DataFrame, parser: CrossParser) -> DataFrame:
 
     guess = F.pandas_udf(predict, "lang_pred string, score double, entropy double")
     named = ("lang_pred", "score", "entropy")
-    return docs.withColumn("_guess", guess("text")).select(*[c for c in docs.columns if c not in named], *[f"_guess.{c}" for c in named])
+    return small_batches(docs).withColumn("_guess", guess("text")).select(*[c for c in docs.columns if c not in named], *[f"_guess.{c}" for c in named])
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coachledger.llm.language_id import in_chunks
-from coachledger.llm.staging import staged
+from coachledger.llm.staging import small_batches, staged
 from coachledger.llm.word_hashes import mixed, shingle_sets
 from coachledger.operators.graph import smallest_linked
 from coachledger.operators.joins import checked_broadcast
@@ -76,7 +76,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                     }
                 )
 
-    return docs.select("doc_id", "text").mapInPandas(sign, "doc_id long, n_shingles long, content binary, buckets array<long>")
+    return small_batches(docs.select("doc_id", "text")).mapInPandas(sign, "doc_id long, n_shingles long, content binary, buckets array<long>")
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def full_sets(docs: DataFrame) -> DataFrame:
                 sets = [own.view(np.int64) for own in shingle_sets(texts[start:end])]
                 yield pd.DataFrame({"id": batch["doc_id"].iloc[start:end].array, "shingles": sets})
 
-    return docs.select("doc_id", "text").mapInPandas(shingle, "id long, shingles array<long>")
+    return small_batches(docs.select("doc_id", "text")).mapInPandas(shingle, "id long, shingles array<long>")
 
 
 def candidate_pairs(members: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachledger.llm.language_id import in_chunks
-from coachledger.llm.staging import PART, piece_starts, staged
+from coachledger.llm.staging import PART, piece_starts, small_batches, staged
 from coachledger.llm.word_tokens import process_tokens
 
 SEQUENCE = 2048
@@ -169,7 +169,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE) -> D
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", PART, "_nth"]).astype({"doc_id": "Int64"})
 
     schema = f"doc_id long, piece int, start long, length long, ids binary, {PART} int, _nth long"
-    return staged(docs.select("doc_id", "text").mapInPandas(cut, schema), "token-pieces")
+    return staged(small_batches(docs.select("doc_id", "text")).mapInPandas(cut, schema), "token-pieces")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:

@@ -14,10 +14,10 @@ at the end to the revisits that need them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachledger.operators.pieces import PIECE, ordered_pieces
+from coachledger.operators.pieces import carried_forward
 
 # Headers of a not-modified answer that replace those of the stored response.
 UPDATED_HEADERS = ["cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary"]
@@ -59,19 +59,9 @@ def earlier_responses(captures: DataFrame) -> DataFrame:
         (F.col("status") == 200).alias("_full"),
         F.struct(F.col("headers")["etag"].alias("etag"), F.col("headers")["last-modified"].alias("changed")).alias("_version"),
     ).where("_revisit OR _full")
-    order = [F.col("captured_at").asc_nulls_first(), F.col("record_id").asc()]
-    pieces = ordered_pieces(narrow, ["_url"], order, "captures")
-    response = F.when(F.col("_full"), F.struct("record_id", "_version"))
-    earlier = Window.partitionBy("_url", PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = pieces.withColumn("_near", F.last(response, ignorenulls=True).over(earlier)).where("_revisit")
-    within = within.withColumn("_near", F.when(F.col("_url").isNotNull(), F.col("_near")))
-
-    place = F.struct(F.col("captured_at").isNotNull(), "captured_at", "record_id")
-    ends = pieces.groupBy("_url", PIECE).agg(F.max_by(response, F.when(F.col("_full"), place)).alias("_end"))
-    before = Window.partitionBy("_url").orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select("_url", PIECE, F.last("_end", ignorenulls=True).over(before).alias("_far"))
-    found = F.coalesce("_near", "_far")
-    matched = within.join(carried, ["_url", PIECE], "left").select("record_id", "_version", found.alias("_found"))
+    rows = narrow.withColumn("_found", F.when(F.col("_full"), F.struct("record_id", "_version")))
+    found = carried_forward(rows, ["_url"], ["captured_at", "record_id"], "_found", "captures")
+    matched = found.where("_revisit").withColumn("_found", F.when(F.col("_url").isNotNull(), F.col("_found")))
     outcome = (
         F.when(F.col("_found").isNull(), "missing").when(validators_agree(F.col("_version"), F.col("_found._version")), "resolved").otherwise("changed")
     )

@@ -1,4 +1,4 @@
-"""Gapless numbering of the rows of staged tables."""
+"""Gapless numbering of the rows of staged tables, and batches of texts for Python workers."""
 
 from __future__ import annotations
 
@@ -9,11 +9,25 @@ from pyspark.sql import functions as F
 
 from coachledger.operators.pieces import staged
 
-__all__ = ["PART", "numbered", "piece_starts", "staged"]
+__all__ = ["PART", "numbered", "piece_starts", "small_batches", "staged"]
 
 PART = "_part"
 
 
+def small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, after limiting the session's batches for Python workers.
+
+    By default a batch has 10,000 rows, which for whole texts takes hundreds of
+    megabytes in a worker and again in its executor.
+    """
+    conf = texts.sparkSession.conf
+    for key, most in (("spark.sql.execution.arrow.maxRecordsPerBatch", 1000), ("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)):
+        now = int(conf.get(key).removesuffix("b"))
+        if not 0 < now <= most:
+            conf.set(key, str(most))
+    return texts
+
+
 def piece_starts(table: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     """For each ``group`` and writing task of a staged table, how many rows of the group earlier tasks wrote.
 
