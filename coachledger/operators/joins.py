@@ -147,11 +147,12 @@ def skew_safe_join(
     """
     if hot is None:
         hot = hot_keys(big, [key], hot_rows, sample_fraction)
-    if measured_rows(hot) == 0:
+    if not 0 < measured_rows(hot) <= config.BROADCAST_MAX_ROWS:
         return big.join(small, key)
     marks = F.broadcast(hot)
     small_hot = small.join(marks, key, "left_semi")
-    if measured_rows(small_hot) > config.BROADCAST_MAX_ROWS:
+    rows, size = measured_size(small_hot)
+    if rows > config.BROADCAST_MAX_ROWS or size > config.BROADCAST_MAX_BYTES:
         return big.join(small, key)
     hot_part = big.join(marks, key, "left_semi").join(F.broadcast(small_hot), key)
     rest = big.join(marks, key, "left_anti").join(small.join(marks, key, "left_anti"), key)
