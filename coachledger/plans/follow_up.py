@@ -122,8 +122,8 @@ def reminder_response(t: Tables) -> DataFrame:
         "address", "track", F.coalesce("submitted", F.lit("9999-12-31").cast("timestamp_ntz")).alias("at"), F.lit(1).alias("kind"), "id", "createdDate"
     )
     track = F.coalesce(*[F.when(text_equals("emailType", kind), F.lit(n)) for n, (_, _, kind) in REMINDERS.items()])
-    sent = t["email_log"].where(F.col("dateCreated").isNotNull()).select(match_key("toEmail").alias("address"), track.alias("track"), F.col("dateCreated").alias("at"))
-    sent = sent.where(F.col("track").isNotNull()).distinct().withColumn("kind", F.lit(0)).withColumn("sent", F.col("at"))
+    sent = t["email_log"].select(match_key("toEmail").alias("address"), track.alias("track"), F.col("dateCreated").alias("at"))
+    sent = sent.where(F.col("track").isNotNull() & F.col("at").isNotNull()).distinct().withColumn("kind", F.lit(0)).withColumn("sent", F.col("at"))
     both = asked.unionByName(sent, allowMissingColumns=True)
     found = carried_forward(both, ["address", "track"], ["at", "kind", "id"], "sent", "reminders")
     last = found.where((F.col("kind") == 1) & (F.col("sent") >= F.col("createdDate"))).groupBy("id", "track").agg(F.max("sent").alias("sent"))
