@@ -204,7 +204,8 @@ def with_language(docs: DataFrame, parser: CrossParser) -> DataFrame:
 
     guess = F.pandas_udf(predict, "lang_pred string, score double, entropy double")
     named = ("lang_pred", "score", "entropy")
-    return small_batches(docs).withColumn("_guess", guess("text")).select(*[c for c in docs.columns if c not in named], *[f"_guess.{c}" for c in named])
+    kept = [c for c in docs.columns if c not in named]
+    return small_batches(docs).withColumn("_guess", guess("text")).select(*kept, *[f"_guess.{c}" for c in named])
 
 
 def is_held_out(doc_id: Column) -> Column:

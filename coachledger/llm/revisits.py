@@ -33,7 +33,8 @@ def canonical_url(url: Column) -> Column:
     host = F.regexp_replace(F.lower(F.regexp_extract(url, _URL, 1)), r"\.?(?::(?:80|443)?)?$", "")
     path = F.regexp_extract(url, _URL, 2)
     query = F.filter(F.split(F.regexp_extract(url, _URL, 3), "&"), lambda p: (p != "") & ~p.rlike("^utm_"))
-    full = F.concat(host, F.when(path == "", "/").otherwise(path), F.when(F.size(query) > 0, F.lit("?")).otherwise(""), F.array_join(F.array_sort(query), "&"))
+    mark = F.when(F.size(query) > 0, "?").otherwise("")
+    full = F.concat(host, F.when(path == "", "/").otherwise(path), mark, F.array_join(F.array_sort(query), "&"))
     return F.when(url.rlike(_URL), full).otherwise(F.trim(url))
 
 
@@ -63,7 +64,9 @@ def earlier_responses(captures: DataFrame) -> DataFrame:
     found = carried_forward(rows, ["_url"], ["captured_at", "record_id"], "_found", "captures")
     matched = found.where("_revisit").withColumn("_found", F.when(F.col("_url").isNotNull(), F.col("_found")))
     outcome = (
-        F.when(F.col("_found").isNull(), "missing").when(validators_agree(F.col("_version"), F.col("_found._version")), "resolved").otherwise("changed")
+        F.when(F.col("_found").isNull(), "missing")
+        .when(validators_agree(F.col("_version"), F.col("_found._version")), "resolved")
+        .otherwise("changed")
     )
     return matched.select("record_id", outcome.alias("outcome"), F.when(outcome == "resolved", F.col("_found.record_id")).alias("response_id"))
 
@@ -84,7 +87,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     ids are unique. A revisit without a response keeps its own headers and has
     no body.
     """
-    matched = earlier_responses(captures).join(captures.where(F.col("status") == 304).select("record_id", F.col("headers").alias("_update")), "record_id")
+    updates = captures.where(F.col("status") == 304).select("record_id", F.col("headers").alias("_update"))
+    matched = earlier_responses(captures).join(updates, "record_id")
     stored = captures.where(F.col("status") == 200).select(F.col("record_id").alias("response_id"), F.col("headers").alias("_stored"), "body")
     return matched.join(stored, "response_id", "left").select(
         "record_id", "outcome", "response_id", merged_headers(F.col("_stored"), F.col("_update")).alias("headers"), "body"

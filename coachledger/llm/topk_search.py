@@ -91,9 +91,10 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     rows share a query's id, the smallest vector asks. Fewer than ``k``
     candidates give fewer rows.
     """
-    sides = [side.select(F.col("id").cast("long").alias("id"), "vector").where(F.col("id").isNotNull() & usable(F.col("vector"))) for side in (queries, vectors)]
-    asked = staged(tiles_of(sides[0].groupBy("id").agg(F.min("vector").alias("vector"))), "query-tiles")
-    stored = staged(tiles_of(sides[1]).withColumn("lane", F.monotonically_increasing_id()), "vector-tiles")
+    part = F.col("id").isNotNull() & usable(F.col("vector"))
+    asking, found = (side.where(part).select(F.col("id").cast("long").alias("id"), "vector") for side in (queries, vectors))
+    asked = staged(tiles_of(asking.groupBy("id").agg(F.min("vector").alias("vector"))), "query-tiles")
+    stored = staged(tiles_of(found).withColumn("lane", F.monotonically_increasing_id()), "vector-tiles")
     lanes = max(1, min(stored.count(), 4 * queries.sparkSession.sparkContext.defaultParallelism))
     stored = stored.withColumn("lane", F.pmod(F.xxhash64("lane"), F.lit(lanes)))
     everywhere = asked.select(

@@ -61,7 +61,9 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     question = "A train leaves Boston at 5 pm with 40 people and then 40 people leave it near Salem after 12 km of travel"
     changed = "Riddle. A train leaves Denver at 7 pm with 55 people and then 55 people leave it near Aspen after 99 miles of travel"
     bench = spark.createDataFrame([(1, question), (2, None), (3, "too short")], "item_id long, text string")
-    docs = [(1, changed), (2, question.replace('train', 'bus').replace('people', 'guests').replace('travel', 'road')), (3, None), (4, ""), (5, "A train leaves Boston at 5 pm, and nothing else happens here"), (None, question)]
+    reworded = question.replace("train", "bus").replace("people", "guests").replace("travel", "road")
+    part = "A train leaves Boston at 5 pm, and nothing else happens here"
+    docs = [(1, changed), (2, reworded), (3, None), (4, ""), (5, part), (None, question)]
     leaks = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench)
     assert sorted((r.doc_id, r.item_id) for r in leaks.collect()) == [(1, 1)]
 
