@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from coachledger.llm.language_id import in_chunks
 from coachledger.llm.staging import PART, piece_starts, small_batches, staged
 from coachledger.llm.word_tokens import process_tokens
+from coachledger.operators.joins import checked_broadcast
 
 SEQUENCE = 2048
 GROUPS = 1024
 SMALL_SHARE = 16
 END = 0
+LETTERS_AT_ONCE = 4_000_000
 
 # Pieces of one length and consecutive ranks, and where they go: the n-th of
 # them to the n-th sequence from ``sequence``, all at the same ``offset``.
@@ -158,7 +160,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE) -> D
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             texts, names = [text or "" for text in batch["text"]], batch["doc_id"].array
-            for begin, end in in_chunks(texts):
+            for begin, end in in_chunks(texts, LETTERS_AT_ONCE):
                 rows = []
                 for doc_id, ids in zip(names[begin:end], tokens.encode(texts[begin:end])):
                     ids = np.append(ids, np.uint32(END)).astype("<u4")
@@ -180,7 +182,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     """
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = pieces.sparkSession.createDataFrame(plan_sequences(counts, capacity), _RUN)
-    ranked = pieces.join(piece_starts(pieces, ["length"], "_start"), ["length", PART]).withColumn("_rank", F.col("_start") + F.col("_nth"))
+    starts = checked_broadcast(staged(piece_starts(pieces, ["length"], "_start"), "piece-starts"))
+    ranked = pieces.join(starts, ["length", PART]).withColumn("_rank", F.col("_start") + F.col("_nth"))
     return (
         ranked.join(F.broadcast(plan), "length")
         .where((F.col("_rank") >= F.col("first_rank")) & (F.col("_rank") < F.col("next_rank")))
