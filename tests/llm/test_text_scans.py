@@ -83,3 +83,13 @@ def test_passages_of_more_than_fifty_words(spark, prose):
     docs = spark.createDataFrame(rows + rows[:2], "doc_id long, text string")
     found = sorted((r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in repeated_passages(docs).collect())
     assert found == [(2, 1, 0, 60), (7, 1, 30, 90)]
+
+
+def test_edited_passages_in_short_texts(spark, prose):
+    rows = []
+    for n in range(150):
+        edited = prose(n, 51).split()
+        edited[12 + n % 8] = edited[30 + n % 9] = "edited"
+        rows += [(2 * n, prose(n, 51)), (2 * n + 1, " ".join(edited))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_doc_id) for r in found) == [(2 * n + 1, 2 * n) for n in range(150)]
