@@ -93,3 +93,13 @@ def test_edited_passages_in_short_texts(spark, prose):
         rows += [(2 * n, prose(n, 51)), (2 * n + 1, " ".join(edited))]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.first_doc_id) for r in found) == [(2 * n + 1, 2 * n) for n in range(150)]
+
+
+def test_whole_passages_behind_documents_with_parts_of_them(spark, prose):
+    rows = []
+    for n in range(0, 600, 6):
+        passage = prose(n, 60).split()
+        parts = [passage[:40], passage[20:], passage[:30], passage[30:], passage, passage]
+        rows += [(n + k, " ".join([prose(1000 + n + k, 60), *part, prose(2000 + n + k, 60)])) for k, part in enumerate(parts)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(n + 5, n + 4, 60, 120) for n in range(0, 600, 6)} <= {(r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in found}
