@@ -11,6 +11,10 @@ share buckets with the most others, are its hubs, and each member pairs with
 the hubs alone: in a group of edited copies the hub is the text the others were
 made from, or the copy closest to it. Pairs are confirmed on the full shingle
 sets. Exact copies are one member throughout.
+
+Where the hubs leave a bucket in several groups, its members may still link with
+each other. An exact prefix-filter join finds those links: two sets that are
+alike enough share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -92,11 +96,15 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return small_batches(docs.select("doc_id", "text")).mapInPandas(shingle, "id long, shingles array<long>")
 
 
-def candidate_pairs(members: DataFrame) -> DataFrame:
-    """(hub, id) pairs worth confirming among ``members`` (id, buckets)."""
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """(bucket, id, size) of the buckets that several of ``members`` (id, buckets) share."""
     held = members.select("id", F.explode("buckets").alias("bucket"))
     shared = held.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-    held = staged(held.join(shared, "bucket"), "shared-buckets")
+    return staged(held.join(shared, "bucket"), "shared-buckets")
+
+
+def candidate_pairs(held: DataFrame) -> DataFrame:
+    """(hub, id) pairs worth confirming among the members of the buckets ``held``."""
     popular = held.groupBy("id").agg(F.sum("size").alias("popularity"))
     ranked = held.select("id", "bucket").join(popular, "id")
     best = Window.partitionBy("bucket").orderBy(F.desc("popularity"), "id")
@@ -118,6 +126,37 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(enough).select(F.col("hub").alias("a"), F.col("id").alias("b"))
 
 
+def unsettled_members(held: DataFrame, roots: DataFrame) -> DataFrame:
+    """(id, root) of the members of buckets that hold several groups and pairs that were not compared."""
+    large = held.where(F.col("size") > HUBS + 1).select("bucket", "id")
+    large = large.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
+    split = large.groupBy("bucket").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where(F.col("_low") < F.col("_high"))
+    return large.join(split.select("bucket"), "bucket").select("id", "root").distinct()
+
+
+def prefix_pairs(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """(hub, id) pairs of ``members`` (id, root) with different roots, among them all that are alike enough.
+
+    Shingles are ordered from rare to frequent. If two sets share ``n`` shingles,
+    the first of these has at least ``n - 1`` others behind it in either set.
+    """
+    own = full_sets(docs.join(checked_broadcast(members.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi"))
+    own = own.select("id", F.xxhash64("shingles").alias("set"), F.size("shingles").alias("n"), "shingles").dropDuplicates(["id", "set"])
+    held = staged(own.select("id", "set", "n", F.explode("shingles").alias("shingle")), "unsettled-shingles")
+    often = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("_often"))
+    nth = F.row_number().over(Window.partitionBy("id", "set").orderBy("_often", "shingle"))
+    placed = held.join(often, "shingle").withColumn("behind", F.col("n") - nth)
+    prefix = placed.where((F.col("_often") > 1) & (100 * (F.col("behind") + 1) >= PERCENT * F.col("n"))).join(members, "id")
+    prefix = staged(prefix.select("shingle", "id", "root", "n", "behind"), "rare-shingles")
+    split = prefix.groupBy("shingle").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where(F.col("_low") < F.col("_high"))
+    prefix = prefix.join(split.select("shingle"), "shingle")
+    other = prefix.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("id", "root", "n", "behind")])
+    most = F.least("behind", "_behind") + 1
+    alike = (100 + PERCENT) * most >= PERCENT * (F.col("n") + F.col("_n"))
+    pairs = prefix.join(other, "shingle").where((F.col("id") < F.col("_id")) & (F.col("root") != F.col("_root")) & alike)
+    return pairs.select(F.col("id").alias("hub"), F.col("_id").alias("id")).distinct()
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document: the size of its shingle set, its group, and whether it is the one to keep.
 
@@ -129,8 +168,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     signed = staged(signatures(docs), "signatures")
     members = signed.where(F.col("content").isNotNull() & F.col("doc_id").isNotNull())
     copies = staged(members.groupBy("content").agg(F.min("doc_id").alias("id"), F.first("buckets").alias("buckets")), "distinct-texts")
-    pairs = staged(candidate_pairs(copies.select("id", "buckets")), "candidate-pairs")
-    roots = smallest_linked(confirmed_links(pairs, docs))
+    held = shared_buckets(copies.select("id", "buckets"))
+    links = staged(confirmed_links(staged(candidate_pairs(held), "candidate-pairs"), docs), "links")
+    roots = smallest_linked(links)
+    unsettled = staged(unsettled_members(held, roots), "unsettled-members")
+    if not unsettled.isEmpty():
+        pairs = staged(prefix_pairs(unsettled, docs), "remaining-pairs")
+        roots = smallest_linked(links.unionByName(confirmed_links(pairs, docs)))
     groups = copies.select("content", "id").join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("component_id"))
     own = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component_id")), F.col("doc_id"))
     return signed.join(groups, "content", "left").select(

@@ -53,3 +53,12 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     out = group_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, out), key=str) == sorted([(5, 2, 3, False), (5, 2, 3, False), (None, 2, None, True), (3, 2, 3, True)], key=str)
     assert group_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_versions_of_pages_from_one_template(spark, prose):
+    template, rows = prose(1, 255), []
+    for page in range(300):
+        own = template + " " + prose(1000 + page, 14)
+        rows += [(2 * page + k, own + " " + prose(2000 + 2 * page + k, 35), None) for k in range(2)]
+    out = group_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in out} == {doc_id: doc_id - doc_id % 2 for doc_id, _, _ in rows}
