@@ -7,10 +7,12 @@ text in another gives many short ones. The number of phrases times the
 logarithm of the sample's length, per letter, estimates the cross entropy, and
 the language with the smallest value wins.
 
-The automata are learned from a bounded sample (``texts_per_language`` texts of
-at most ``letters_per_text`` letters for each language), so their size does not
-grow with the corpus. Predicting reads every text whole. Texts are parsed in
-blocks of ``BLOCK`` letters, many blocks at once; a phrase ends with its block.
+The automata are learned from a bounded sample: whole texts, about
+``texts_per_language`` of them for each language, none over ``most_letters``
+long. So their size does not grow with the corpus. Only transitions that exist
+are stored, so it does not grow with the alphabet either. Predicting reads every
+text whole. Texts are parsed in blocks, many at once; where a phrase goes on from
+one block to the next, the next is parsed again from there.
 """
 
 from __future__ import annotations
@@ -20,17 +22,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachledger.llm.staging import small_batches
 
-BLOCK = 256
+BLOCK = 1024
+STRIP = 64
 CHUNK_LETTERS = 500_000
 UNKNOWN = "und"
 MAX_ENTROPY = 10.0  # text of a learned language takes 2 to 6 bits a letter, random letters over 12
 
-_SPACE, _RARE, _PAD = 0, 1, 2  # symbols for any non-letter, a letter no sample has, and the end of a block
+_SPACE, _RARE, _PAD = 0, 1, 2  # symbols for any non-letter, a letter no sample has, and what lies behind the end of a text
 
 
 def symbol_table(texts: list[str]) -> np.ndarray:
@@ -82,21 +86,84 @@ def suffix_automaton(symbols: np.ndarray) -> list[dict[int, int]]:
     return steps
 
 
+def packed_steps(steps: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(place, entries): transitions in one array, each at its state's place plus its symbol.
+
+    An entry is its state in the upper half and the next state in the lower
+    one. States are tried at random places until no two entries meet, those
+    with most transitions first.
+    """
+    sizes = np.array([len(step) for step in steps], dtype=np.int64)
+    state = np.repeat(np.arange(len(steps)), sizes)
+    symbol = np.fromiter((s for step in steps for s in step), dtype=np.int64, count=len(state))
+    target = np.fromiter((t for step in steps for t in step.values()), dtype=np.int64, count=len(state))
+    draw, room = np.random.default_rng(0), 2 * len(state) + 1
+    place, entries = np.zeros(len(steps), dtype=np.int32), np.full(room + width, -1, dtype=np.int64)
+    order = np.argsort(-sizes, kind="stable")
+    for few in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
+        waiting = np.isin(state, few)
+        own, symbols, targets = state[waiting], symbol[waiting], target[waiting]
+        while len(own):
+            place[np.unique(own)] = draw.integers(0, room, len(np.unique(own)))
+            slot = place[own] + symbols
+            first = np.zeros(len(own), dtype=bool)
+            first[np.unique(slot, return_index=True)[1]] = True
+            clash = np.isin(own, own[(entries[slot] >= 0) | ~first])
+            entries[slot[~clash]] = own[~clash] << 32 | targets[~clash]
+            own, symbols, targets = own[clash], symbols[clash], targets[clash]
+    return place, entries
+
+
 @dataclass
 class CrossParser:
     """The automata of all languages in one table.
 
-    ``moves[state * width + symbol]`` is twice the next state's place in the
-    table, plus 1 where a new phrase begins. ``starts`` has the place of each
-    language's start state, ``weights`` the logarithm of its sample's length.
+    ``place`` and ``entries`` hold the transitions as ``packed_steps`` gives
+    them. ``first_steps`` has, for each language and symbol, the state after the
+    first letter of a phrase, and ``starts`` the state before it. ``weights`` are
+    the logarithms of the samples' lengths.
     """
 
     languages: list[str]
     table: np.ndarray
-    moves: np.ndarray
+    place: np.ndarray
+    entries: np.ndarray
+    first_steps: np.ndarray
     starts: np.ndarray
     weights: np.ndarray
 
+    def walk(self, rows: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states after ``rows`` of symbols, and how many phrases began there, per language and column."""
+        phrases = np.zeros_like(state)
+        for row in rows:
+            entry = self.entries[self.place[state] + row]
+            fresh = entry >> 32 != state
+            phrases += fresh & (row != _PAD)
+            state = np.where(fresh, self.first_steps[:, row], entry & 0xFFFFFFFF)
+        return state, phrases
+
+    def phrases(self, grid: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """How many phrases begin in each column of ``grid``, per language; a column goes on from the one before it unless it is ``first``."""
+        strips = grid.reshape(BLOCK // STRIP, STRIP, grid.shape[1])
+        state = np.repeat(self.starts[:, None], grid.shape[1], axis=1)
+        ends, counts = np.zeros((2, len(strips), *state.shape), dtype=np.int64)
+        for strip, rows in enumerate(strips):
+            state, counts[strip] = self.walk(rows, state)
+            ends[strip] = state
+        due = np.flatnonzero(~first)
+        while len(due):
+            state = ends[-1][:, due - 1]
+            for strip, rows in enumerate(strips):
+                state, counts[strip][:, due] = self.walk(rows[:, due], state)
+                apart = (state != ends[strip][:, due]).any(axis=0)
+                ends[strip][:, due] = state
+                due, state = due[apart], state[:, apart]
+                if not len(due):
+                    break
+            due = due[due + 1 < len(first)] + 1
+            due = due[~first[due]]
+        return counts.sum(axis=0)
+
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each text its cross entropy in each language, and its number of letters."""
         symbols, owner = symbols_of(texts, self.table)
@@ -107,14 +174,10 @@ class CrossParser:
         place = np.arange(len(symbols)) - first_symbol[owner]
         grid = np.full((BLOCK, int(blocks.sum())), _PAD, dtype=np.int32)
         grid[place % BLOCK, first_block[owner] + place // BLOCK] = symbols
-        state = np.repeat(self.starts[:, None], grid.shape[1], axis=1)
-        phrases = np.zeros_like(state)
-        for row in grid:
-            move = self.moves[state + row]
-            phrases += move & 1
-            state = move >> 1
+        first = np.zeros(grid.shape[1], dtype=bool)
+        first[first_block[blocks > 0]] = True
         total = np.zeros((len(texts), len(self.languages)))
-        np.add.at(total, np.repeat(np.arange(len(texts)), blocks), phrases.T)
+        np.add.at(total, np.repeat(np.arange(len(texts)), blocks), self.phrases(grid, first).T)
         return total * self.weights / np.maximum(lengths, 1)[:, None], letters
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -135,36 +198,29 @@ def build_parser(samples: dict[str, list[str]]) -> CrossParser:
     languages = sorted(samples)
     table = symbol_table([text.lower() for texts in samples.values() for text in texts])
     width = int(table.max(initial=_PAD)) + 1
-    moves, starts, weights, offset = [], [], [], 0
-    for language in languages:
+    steps: list[dict[int, int]] = []
+    starts, weights, first_steps = [], [], np.zeros((len(languages), width), dtype=np.int64)
+    for number, language in enumerate(languages):
         symbols, _ = symbols_of(samples[language], table)
-        steps = suffix_automaton(symbols)
-        known = np.full((len(steps), width), -1, dtype=np.int32)
-        for state, step in enumerate(steps):
-            known[state, list(step)] = list(step.values())
-        restart = np.where(known[0] >= 0, known[0], 0)
-        states = np.where(known >= 0, known, restart)
-        begins = known < 0
-        begins[0] = True
-        states[:, _PAD], begins[:, _PAD] = 0, False
-        moves.append((((states * width + offset) << 1) | begins).ravel())
+        own, offset = suffix_automaton(symbols), len(steps)
+        first_steps[number] = offset
+        first_steps[number, list(own[0])] = [offset + state for state in own[0].values()]
         starts.append(offset)
         weights.append(np.log2(max(len(symbols), 2)))
-        offset += len(steps) * width
-    return CrossParser(
-        languages, table, np.concatenate(moves or [np.zeros(0, np.int32)]).astype(np.int32), np.array(starts, np.int32), np.array(weights)
-    )
+        steps += [{}, *({symbol: offset + state for symbol, state in step.items()} for step in own[1:])]
+    return CrossParser(languages, table, *packed_steps(steps, width), first_steps, np.array(starts, np.int64), np.array(weights))
 
 
-def learn_parser(labelled: DataFrame, texts_per_language: int = 60, letters_per_text: int = 800) -> CrossParser:
+def learn_parser(labelled: DataFrame, texts_per_language: int = 24, most_letters: int = 20_000) -> CrossParser:
     """A parser for every value of ``lang`` in ``labelled`` (``text``, ``lang``).
 
     About ``texts_per_language`` different texts of each language are drawn by
-    a hash of the text, so copies of one text count once. Rows without a
+    a hash of the text, so copies of one text count once, and learned whole.
+    Texts of more than ``most_letters`` letters are not drawn. Rows without a
     label or text teach nothing.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
-        "lang", F.substring("text", 1, letters_per_text).alias("text"), F.xxhash64("text").alias("_hash")
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") <= most_letters)).select(
+        "lang", "text", F.xxhash64("text").alias("_hash")
     )
     counts = {row["lang"]: row["n"] for row in usable.groupBy("lang").agg(F.approx_count_distinct("_hash").alias("n")).collect()}
     if not counts:
@@ -219,8 +275,17 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     Texts that are NULL or have no letters go, and so do those that cost more
     than ``MAX_ENTROPY`` bits a letter in every language.
     """
-    guessed = with_language(docs.withColumn("_row", F.struct(*docs.columns)), learn_parser(docs))
-    return guessed.where((F.col("lang_pred") != UNKNOWN) & (F.col("entropy") <= MAX_ENTROPY)).select("_row.*")
+    shared = docs.sparkSession.sparkContext.broadcast(vars(learn_parser(docs)))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = CrossParser(**shared.value)
+        for batch in batches:
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for start, end in in_chunks(texts):
+                language, _, entropy = own.predict(texts[start:end])
+                yield batch.slice(start, end - start).filter(pa.array((np.array(language) != UNKNOWN) & (entropy <= MAX_ENTROPY)))
+
+    return small_batches(docs).mapInArrow(keep, docs.schema)
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:

@@ -137,24 +137,32 @@ def unsettled_members(held: DataFrame, roots: DataFrame) -> DataFrame:
 def prefix_pairs(members: DataFrame, docs: DataFrame) -> DataFrame:
     """(hub, id) pairs of ``members`` (id, root) with different roots, among them all that are alike enough.
 
-    Shingles are ordered from rare to frequent. If two sets share ``n`` shingles,
-    the first of these has at least ``n - 1`` others behind it in either set.
+    Shingles are ordered from rare to frequent. Two sets that are alike enough
+    share at least 6/7 of the smaller one and 3/4 of the larger one (at 75 %), and
+    the first shingle they share has all others behind it in either. So it stands
+    early in both, and earlier still in the smaller. What a large family of pages
+    has in common stands too late in pages that are not alike, and pairs none.
     """
     own = full_sets(docs.join(checked_broadcast(members.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi"))
     own = own.select("id", F.xxhash64("shingles").alias("set"), F.size("shingles").alias("n"), "shingles").dropDuplicates(["id", "set"])
     held = staged(own.select("id", "set", "n", F.explode("shingles").alias("shingle")), "unsettled-shingles")
-    often = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("_often"))
+    often = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("_often")).where(F.col("_often") > 1)
     nth = F.row_number().over(Window.partitionBy("id", "set").orderBy("_often", "shingle"))
-    placed = held.join(often, "shingle").withColumn("behind", F.col("n") - nth)
-    prefix = placed.where((F.col("_often") > 1) & (100 * (F.col("behind") + 1) >= PERCENT * F.col("n"))).join(members, "id")
-    prefix = staged(prefix.select("shingle", "id", "root", "n", "behind"), "rare-shingles")
-    split = prefix.groupBy("shingle").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where(F.col("_low") < F.col("_high"))
-    prefix = prefix.join(split.select("shingle"), "shingle")
-    other = prefix.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("id", "root", "n", "behind")])
-    most = F.least("behind", "_behind") + 1
-    alike = (100 + PERCENT) * most >= PERCENT * (F.col("n") + F.col("_n"))
-    pairs = prefix.join(other, "shingle").where((F.col("id") < F.col("_id")) & (F.col("root") != F.col("_root")) & alike)
-    return pairs.select(F.col("id").alias("hub"), F.col("_id").alias("id")).distinct()
+    # Shingles of one set alone come first and pair nothing, so they only shift the places of the others.
+    alone = F.col("n") - F.count(F.lit(1)).over(Window.partitionBy("id", "set"))
+    placed = held.join(often, "shingle").withColumn("left", F.col("n") - alone - nth + 1)
+    prefix = placed.where(100 * F.col("left") >= PERCENT * F.col("n")).join(members, "id")
+    prefix = staged(prefix.select("shingle", "id", "root", "n", "left"), "rare-shingles")
+    groups = prefix.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("_n")).groupBy("shingle")
+    mixed_groups = groups.agg(F.max_by("root", "_n").alias("_main"), F.count(F.lit(1)).alias("_roots")).where(F.col("_roots") > 1)
+    prefix = prefix.join(mixed_groups, "shingle").withColumn("_apart", F.col("root") != F.col("_main"))
+    smaller = prefix.where((100 + PERCENT) * F.col("left") >= 2 * PERCENT * F.col("n"))
+    larger = prefix.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("id", "root", "n", "left")], F.col("_apart").alias("_other_apart"))
+    # Most holders of a shingle may be in one group already; they meet only those outside of it.
+    met = smaller.where("_apart").join(larger, "shingle").unionByName(smaller.where("NOT _apart").join(larger.where("_other_apart"), "shingle"))
+    alike = (100 + PERCENT) * F.least("left", "_left") >= PERCENT * (F.col("n") + F.col("_n"))
+    pairs = met.where((F.col("n") <= F.col("_n")) & (F.col("root") != F.col("_root")) & alike)
+    return pairs.select(F.least("id", "_id").alias("hub"), F.greatest("id", "_id").alias("id")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator, Mapping
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -23,16 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachledger.llm.language_id import in_chunks
+from coachledger.llm.byte_tokens import byte_encoding
 from coachledger.llm.staging import PART, piece_starts, small_batches, staged
-from coachledger.llm.word_tokens import process_tokens
 from coachledger.operators.joins import checked_broadcast
 
 SEQUENCE = 2048
 GROUPS = 1024
 SMALL_SHARE = 16
 END = 0
-LETTERS_AT_ONCE = 4_000_000
 
 # Pieces of one length and consecutive ranks, and where they go: the n-th of
 # them to the n-th sequence from ``sequence``, all at the same ``offset``.
@@ -144,33 +143,34 @@ def plan_sequences(counts: Mapping[int, int], capacity: int = SEQUENCE, groups:
     return runs
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE) -> DataFrame:
-    """``docs`` as pieces (doc_id, piece, start, length, ids), staged with each piece's place among its task's equal lengths.
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
+    """``docs`` as pieces (doc_id, piece, start, length, ids_crc32, ids), staged with each piece's place among its task's equal lengths.
 
     ``tokenizer`` is the path of a byte-level tokenizer definition, which the
     driver reads. ``ids`` are unsigned 32-bit numbers, lowest byte first: a
-    document's tokens and then the id 0. A NULL text counts as empty. A
-    document longer than ``capacity`` is cut; its first piece takes the rest.
+    document's tokens and then the id 0. They are NULL unless ``with_ids``;
+    their checksum is always there. A NULL text counts as empty. A document
+    longer than ``capacity`` is cut; its first piece takes the rest.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", PART, "_nth"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, part = process_tokens(definition.value), TaskContext.get().partitionId()
-        seen = np.zeros(capacity + 1, dtype=np.int64)
+        encoding, part = byte_encoding(definition.value), TaskContext.get().partitionId()
+        seen = [0] * (capacity + 1)
         for batch in batches:
-            texts, names = [text or "" for text in batch["text"]], batch["doc_id"].array
-            for begin, end in in_chunks(texts, LETTERS_AT_ONCE):
-                rows = []
-                for doc_id, ids in zip(names[begin:end], tokens.encode(texts[begin:end])):
-                    ids = np.append(ids, np.uint32(END)).astype("<u4")
-                    starts = [0, *range((len(ids) - 1) % capacity + 1, len(ids), capacity)]
-                    for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-                        rows.append((doc_id, piece, start, stop - start, ids[start:stop].tobytes(), part, seen[stop - start]))
-                        seen[stop - start] += 1
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", PART, "_nth"]).astype({"doc_id": "Int64"})
-
-    schema = f"doc_id long, piece int, start long, length long, ids binary, {PART} int, _nth long"
+            rows = []
+            for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END)).astype("<u4", copy=False)
+                starts = [0, *range((len(ids) - 1) % capacity + 1, len(ids), capacity), len(ids)]
+                for piece, (start, stop) in enumerate(zip(starts, starts[1:])):
+                    own = ids[start:stop].tobytes()
+                    rows.append((doc_id, piece, start, stop - start, crc32(own), own if with_ids else None, part, seen[stop - start]))
+                    seen[stop - start] += 1
+            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+
+    schema = f"doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, {PART} int, _nth long"
     return staged(small_batches(docs.select("doc_id", "text")).mapInPandas(cut, schema), "token-pieces")
 
 
@@ -197,8 +197,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     Repeated rows are packed as often as they occur.
     """
-    pieces = token_pieces(docs, tokenizer)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+    return pack_pieces(token_pieces(docs, tokenizer, with_ids=False).drop("ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
 

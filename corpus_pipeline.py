@@ -4,6 +4,10 @@ Each stage takes (spark, docs, root) and returns a DataFrame. ``run`` writes
 every stage's result as Parquet under the session's shared folder and reads it
 back for the next, so a lost executor repeats one stage at most. All stages but
 the last return the columns of ``documents``.
+
+An empty table gives an empty result. Rows without text go in the first stage.
+Repeated rows of one document become one row in the second; rows without a
+``doc_id`` pass it as they are.
 """
 
 from __future__ import annotations
@@ -28,14 +32,25 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(checked_broadcast(ids), "doc_id", "left_anti").select(*docs.columns)
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each ``doc_id``: of several, the one whose text comes first. Rows without an id all stay."""
+    repeated = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    repeated = staged(repeated.select("doc_id"), "repeated-documents")
+    if repeated.isEmpty():
+        return docs
+    rows = docs.join(checked_broadcast(repeated), "doc_id", "left_semi")
+    first = rows.groupBy("doc_id").agg(F.min(F.struct("text", *[c for c in docs.columns if c != "text"])).alias("_row"))
+    return without(docs, repeated).unionByName(first.select("_row.*").select(*docs.columns))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without text in any of the languages that ``docs`` is labelled with."""
     return keep_identified(docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return without(docs, group_near_duplicates(docs).where(~F.col("kept")))
+    """Keep the document with the smallest id of each group of near-duplicates, once."""
+    return one_row_each(without(docs, group_near_duplicates(docs).where(~F.col("kept"))))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -32,3 +32,16 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, root)
     assert packed.select("doc_id").distinct().count() == len(texts)
     assert [r.doc_id for r in packed.where("length(ids) <> 4 * length").collect()] == []
+
+
+def test_repeated_rows_become_one_and_empty_tables_stay_empty(spark, prose):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    schema = spark.read.parquet(f"{root}/documents.parquet").schema
+    text = prose(1, 80)
+    rows = [(5, text, "en", "x", 1), (5, text, "en", "x", 1), (5, text, "en", "y", 1), (9, text, "en", "x", 1), (11, prose(2, 80), "en", None, None)]
+    group = dict(corpus_pipeline.STAGES)["near-duplicates"]
+    assert sorted(tuple(r)[0] for r in group(spark, spark.createDataFrame(rows, schema), root).collect()) == [5, 11]
+    docs = spark.createDataFrame([], schema)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, root)
+        assert docs.isEmpty()

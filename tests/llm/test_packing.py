@@ -10,20 +10,22 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
+from coachledger.llm.byte_tokens import byte_encoding
 from coachledger.llm.packing import pack_documents, plan_sequences
-from coachledger.llm.word_tokens import WordTokens
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = ["", " ", "  two\n\n blanks  ", "tab\tand\xa0other space", "<|endoftext|> in text <|endoftext|>", "é　ü 🙂\n", "it's 5.00, isn't it?\n"]
 
 
-def test_word_by_word_tokens_are_the_tokenizers(prose):
-    texts = ODD + [prose(n, 200) for n in range(20)] + ODD
+def test_tokens_are_those_of_the_definition(prose):
+    draw = random.Random(2)
+    kinds = ["aZ'sé ", " \t\n\r\xa0\u3000\u200b", "0٣Ⅷ½", "漢字かな한글", "🙂👩‍👧", "\x00\x1c<|>_-#", "ǅʰ𝔘ß"]
+    mixed = ["".join(draw.choice(draw.choice(kinds)) for _ in range(draw.randint(1, 80))) for _ in range(2000)]
+    texts = ODD + mixed + [prose(1, 200), "漢字" * 20_000, "a" * 50_000, "\t" * 9000]
     direct = [code.ids for code in Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)]
     with open(TOKENIZER, encoding="utf-8") as file:
-        tokens = WordTokens(file.read(), capacity=500)  # small, so that words are forgotten and learned again
-    for start in range(0, len(texts), 5):
-        assert [ids.tolist() for ids in tokens.encode(texts[start : start + 5])] == direct[start : start + 5]
+        encoding = byte_encoding(file.read())
+    assert [encoding.encode(text, allowed_special="all") for text in texts] == direct
 
 
 def test_the_plan_places_every_length_and_wastes_little():

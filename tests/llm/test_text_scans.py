@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from coachledger.llm.decontamination import benchmark_leaks
-from coachledger.llm.language_id import identify_languages, keep_identified
+from coachledger.llm.language_id import build_parser, identify_languages, keep_identified, symbols_of
 from coachledger.llm.license_scan import scan_licenses
 from coachledger.llm.repeated_passages import repeated_passages
 
@@ -68,6 +68,44 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     assert sorted((r.doc_id, r.item_id) for r in leaks.collect()) == [(1, 1)]
 
 
+def test_short_questions_are_found_word_for_word_and_contradictions_are_not(spark, prose):
+    question = "A train leaves Boston at 5 pm with 40 people and then 40 people leave it near Salem after 12 km of travel"
+    other = question.replace("40 people and", "55 people and").replace("40 people leave", "88 people leave")
+    sum_of, pair = "What is 17 + 25?", "Add 3, 4, 5, 6, 7, 8 and 9"
+    bench = spark.createDataFrame([(1, question), (2, sum_of), (3, pair), (4, "Yes"), (5, "")], "item_id long, text string")
+    rows = [
+        (1, other),
+        (2, question),
+        (3, f"{prose(1, 40)}. {sum_of} {prose(2, 40)}"),
+        (4, f"{prose(1, 40)}. What is 18 + 25? {prose(2, 40)} yes"),
+        (5, f"{prose(1, 30_000)} {pair}."),
+        (6, "Add 3, 4, 5"),
+        (2, question),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("item_id", F.lit("clash"))
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks(docs, bench).collect()) == [(2, 1), (3, 2), (5, 3)]
+    assert benchmark_leaks(docs.limit(0), bench).collect() == [] == benchmark_leaks(docs, bench.limit(0)).collect()
+
+
+def test_parsing_cuts_whole_texts_into_longest_phrases(prose):
+    samples = {"a": [prose(1, 300)], "b": [prose(2, 300).upper(), "é漢字 " * 50]}
+    texts = [prose(1, 290), prose(3, 2000), "é漢字" * 900, "x", prose(2, 100) + prose(1, 200)]
+    parser = build_parser(samples)
+    entropy, _ = parser.entropies(["", *texts])
+    for number, language in enumerate(parser.languages):
+        known, _ = symbols_of(samples[language], parser.table)
+        known = "".join(map(chr, known))
+        for text, got in zip(texts, entropy[1:, number]):
+            symbols, _ = symbols_of([text], parser.table)
+            line, at, phrases = "".join(map(chr, symbols)), 0, 0
+            while at < len(line):
+                length = 1
+                while at + length < len(line) and line[at : at + length + 1] in known:
+                    length += 1
+                at, phrases = at + length, phrases + 1
+            assert round(got * len(line) / parser.weights[number], 6) == phrases
+
+
 def test_passages_of_more_than_fifty_words(spark, prose):
     passage, near = prose(1, 60), prose(1, 60).split()
     near[30] = "edited"
