@@ -16,6 +16,7 @@ from importlib import resources
 from pathlib import PurePosixPath
 from zoneinfo import ZoneInfo
 
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,18 +152,19 @@ def report_batch_run(
     A snapshot is named after the prefix, else the source's file name, else
     ``Report``. A result is computed in full before its snapshot is written, so
     a report that fails leaves an earlier snapshot as it was and no part of a
-    new one, and the others run all the same.
+    new one, and the others run all the same. Wrong text, a malformed report
+    date and input that can't be read all count as failures of that report.
     """
     rows = []
     for report in reports:
-        name = snapshot_name(report.prefix or PurePosixPath(report.source).stem or None, report.report_date or None, run_instant)
-        day = report.report_date or parse_instant(run_instant).date()
         try:
+            name = snapshot_name(report.prefix or PurePosixPath(report.source).stem or None, report.report_date or None, run_instant)
+            day = report.report_date or parse_instant(run_instant).date()
             found = dated_sql_report(spark, t, report.text, day, run_instant)
             kept = staged(found.withColumn("_row", F.monotonically_increasing_id()), "report-results")
             _, count = export_snapshot(kept.orderBy("_row").drop("_row"), output_root, name)
             rows.append((report.source, name, "OK", count))
-        except PySparkException as failure:
+        except (PySparkException, Py4JError, ValueError) as failure:
             logger.warning("report %r failed: %s", report.source, failure)
             rows.append((report.source, None, "FAILED", None))
     return spark.createDataFrame(rows, "source string, snapshot_name string, status string, rows_written bigint")

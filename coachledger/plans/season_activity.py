@@ -454,6 +454,9 @@ def season_activity_report(
     now: str | Column = config.DEFAULT_NOW,
     link_base: str = config.DEFAULT_LINK_BASE,
     zone: str = config.REPORT_ZONE,
+    seasons: Sequence[int] | None = None,
+    programs: Sequence[int] | None = None,
+    leagues: Sequence[int] | None = None,
 ) -> DataFrame:
     """The 46-column weekly report, in report order.
 
@@ -463,9 +466,16 @@ def season_activity_report(
     blocks on season alone would multiply its rows by the number of program
     combinations). An empty block leaves its columns NULL; only the e-mail
     counts are zero-filled.
+
+    ``seasons``, ``programs`` and ``leagues`` (ids) restrict the rows, and leave
+    the metrics of those that stay as they are.
     """
     w = report_window(report_date, zone)
-    spine = season_spine(t, now, link_base)
+    scoped = dict(t)
+    for name, column, ids in (("season", "SeasonId", seasons), ("program", "id", programs), ("program", "leagueId", leagues)):
+        if ids is not None:
+            scoped[name] = scoped[name].where(F.col(column).isin(list(ids)))
+    spine = season_spine(scoped, now, link_base)
     od = director_contacts(t).withColumnRenamed("OrgId", "_od_org").drop("PersonId")
     assoc = coach_associations(t, w).select(F.col("SeasonId").alias("_as_season"), *METRIC_COLUMNS[:3])
     blocks = _summed_blocks(t, w)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coachledger import config
 from coachledger.functions.time import report_window
 from coachledger.plans import diagnostics as dg
-from coachledger.plans import follow_up, jobs
+from coachledger.plans import follow_up, jobs, oversight
 from coachledger.plans import registration_status as rs
 from coachledger.plans import season_activity as sa
 from coachledger.session import run_dir
@@ -287,6 +287,22 @@ def reminder_response(spark: SparkSession, root: str) -> DataFrame:
     return follow_up.reminder_response(read_tables(spark, root, ["registration", "org_member", "contact_method", "email_log"]))
 
 
+def compliance_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """What coaches still lack, in total and per league, organization, program and season."""
+    names = ["person_object_role", "division", "season", "program", "registration", "coach_class", "org_member", "person"]
+    return oversight.compliance_rollup(read_tables(spark, root, names))
+
+
+def form_backlog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per report date and season: forms in force then, and those not yet handed in."""
+    return oversight.form_backlog_history(read_tables(spark, root, ["registration"]))
+
+
+def table_link_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per link between the tables: rows that point to nothing."""
+    return oversight.table_link_check(read_tables(spark, root))
+
+
 # ---------------------------------------------------------------- runs, sources and sinks
 
 
