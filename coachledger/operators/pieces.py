@@ -58,3 +58,22 @@ def carried_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
     same = reduce(and_, [near[k].eqNullSafe(far[f"_of_{k}"]) for k in (*keys, PIECE)])
     values = {c: F.coalesce(value, "_far").alias(value) if c == value else F.col(c) for c in df.columns}
     return near.join(far, same).select(*values.values())
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[str], maxima: Sequence[str], purpose: str) -> DataFrame:
+    """``df`` with each column of ``sums`` and ``maxima`` replaced by its sum or maximum so far in its group of ``keys``.
+
+    A row's own value counts. Rows follow each other as in ``carried_forward``,
+    and groups of any size are spread over their pieces in the same way.
+    """
+    rows = ordered_pieces(df, keys, [F.col(c).asc_nulls_first() for c in order], purpose)
+    so_far = Window.partitionBy(*keys, PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {c: F.sum(c) for c in sums} | {c: F.max(c) for c in maxima}
+    near = rows.withColumns({c: total.over(so_far) for c, total in totals.items()})
+    pieces = rows.groupBy(*keys, PIECE).agg(*[total.alias(c) for c, total in totals.items()])
+    before = Window.partitionBy(*keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    far = pieces.select(*[F.col(k).alias(f"_of_{k}") for k in (*keys, PIECE)], *[total.over(before).alias(f"_far_{c}") for c, total in totals.items()])
+    same = reduce(and_, [near[k].eqNullSafe(far[f"_of_{k}"]) for k in (*keys, PIECE)])
+    added = {c: F.coalesce(c, F.lit(0)) + F.coalesce(f"_far_{c}", F.lit(0)) for c in sums}
+    values = added | {c: F.greatest(c, f"_far_{c}") for c in maxima}
+    return near.join(far, same).select(*[values[c].alias(c) if c in values else F.col(c) for c in df.columns])

@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from coachledger import config
+from coachledger.functions.text import match_key
 from coachledger.functions.time import parse_instant, parse_report_date
 from coachledger.operators.pieces import staged
+from coachledger.plans.follow_up import coach_clearance_list
 from coachledger.plans.registration_status import registration_status_report
-from coachledger.plans.season_activity import season_activity_report
+from coachledger.plans.season_activity import METRIC_COLUMNS, REPORT_COLUMNS, director_contacts, season_activity_report
 from coachledger.schemas import SCHEMAS
-from coachledger.sources.sinks import export_report, export_snapshot, read_report, snapshot_name
+from coachledger.sources.sinks import export_folders, export_report, export_snapshot, read_report, snapshot_name
 from coachledger.sources.tables import register_views
 
 Tables = Mapping[str, DataFrame]
@@ -170,6 +172,59 @@ def report_batch_run(
     return spark.createDataFrame(rows, "source string, snapshot_name string, status string, rows_written bigint")
 
 
+def director_followup_packs(spark: SparkSession, t: Tables, output_root: str, run_instant: str = config.DEFAULT_NOW) -> DataFrame:
+    """Write one folder per organization with the coaches who still lack something; one row per folder says whom to mail it to.
+
+    The folders ``OrgId=<id>`` lie in the snapshot ``coach_followup_MM_DD_YYYY``,
+    which a rerun on the same date replaces as a whole. An organization without
+    a director's address has its folder too, with NULL ``recipients``.
+    """
+    instant = parse_instant(run_instant)
+    owners = t["season"].select("SeasonId", F.col("programId").alias("id")).join(t["program"].select("id", F.col("orgId").alias("OrgId")), "id").drop("id")
+    owners = owners.join(t["organization"].select("OrgId"), "OrgId")
+    lacking = coach_clearance_list(t, instant.isoformat(sep=" ")).where(~F.col("cleared")).join(owners, "SeasonId")
+    path = f"{output_root.rstrip('/')}/{snapshot_name('coach_followup', run_instant=instant)}"
+    export_folders(lacking, path, "OrgId")
+    written = read_report(spark, path, lacking.schema).groupBy("OrgId").agg(F.count(F.lit(1)).alias("rows_written"))
+    addresses = director_contacts(t).groupBy("OrgId").agg(F.array_sort(F.collect_set(match_key("OD_Email_Address"))).alias("_to"))
+    recipients = F.when(F.size("_to") > 0, F.array_join("_to", ", ")).alias("recipients")
+    names = t["organization"].select("OrgId", "OrgName")
+    return written.join(names, "OrgId").join(addresses, "OrgId", "left").select("OrgId", "OrgName", recipients, "rows_written")
+
+
+def report_changes(
+    spark: SparkSession, t: Tables, output_root: str, first_run: str = "2026-01-11 11:00:00", second_run: str = config.DEFAULT_NOW
+) -> DataFrame:
+    """Store the season activity report of two runs, and list every season metric whose stored value differs.
+
+    Both snapshots are read back, so the list shows what readers of the files
+    saw. ``found_in`` tells seasons that only the ``first`` or ``second`` holds.
+    """
+    stored = [season_activity_daily_run(spark, t, output_root, run).first()["snapshot_name"] for run in (first_run, second_run)]
+    return snapshot_changes(*[read_report(spark, f"{output_root.rstrip('/')}/{name}", _STORED_REPORT) for name in stored])
+
+
+_STORED_REPORT = StructType([StructField(name, StringType()) for name in REPORT_COLUMNS])
+
+
+def snapshot_changes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """(SeasonId, metric, before, after, found_in) for each metric that two season activity reports give differently.
+
+    All report rows of a season hold the same metrics, so one of them stands for the season.
+    """
+    metrics = [*METRIC_COLUMNS, *config.MESSAGE_COLUMNS]
+
+    def per_season(report: DataFrame, side: str) -> DataFrame:
+        values = F.struct(*[F.col(m).cast("decimal(20,2)").alias(m) for m in metrics])
+        return report.groupBy(F.col("SeasonId").cast("bigint").alias("SeasonId")).agg(F.first(values).alias(side))
+
+    both = per_season(first, "first").join(per_season(second, "second"), "SeasonId", "full")
+    found_in = F.when(F.col("second").isNull(), "first").when(F.col("first").isNull(), "second").otherwise("both")
+    values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"first.{m}").alias("before"), F.col(f"second.{m}").alias("after")) for m in metrics])
+    changed = F.filter(values, lambda v: ~v["before"].eqNullSafe(v["after"]))
+    return both.select("SeasonId", F.explode(changed).alias("_c"), found_in.alias("found_in")).select("SeasonId", "_c.*", "found_in")
+
+
 def dated_snapshot_export(
     spark: SparkSession,
     df: DataFrame,

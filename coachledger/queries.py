@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coachledger import config
 from coachledger.functions.time import report_window
 from coachledger.plans import diagnostics as dg
-from coachledger.plans import follow_up, jobs, oversight
+from coachledger.plans import coach_history, follow_up, jobs, oversight
 from coachledger.plans import registration_status as rs
 from coachledger.plans import season_activity as sa
 from coachledger.session import run_dir
@@ -303,6 +303,21 @@ def table_link_check(spark: SparkSession, root: str) -> DataFrame:
     return oversight.table_link_check(read_tables(spark, root))
 
 
+def onboarding_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: the orders in which coaches went through their steps, and where they stopped."""
+    return coach_history.onboarding_paths(read_tables(spark, root, ["person_object_role", "division", "season", "registration", "coach_class"]))
+
+
+def needless_reminders(spark: SparkSession, root: str) -> DataFrame:
+    """Reminders sent to people who had nothing left to hand in at that moment."""
+    return coach_history.needless_reminders(read_tables(spark, root, ["email_log", "contact_method", "org_member", "registration"]))
+
+
+def reusable_background_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Open background checks of coaches who already provided one for an overlapping season."""
+    return coach_history.reusable_background_checks(read_tables(spark, root, ["registration", "org_member", "season"]))
+
+
 # ---------------------------------------------------------------- runs, sources and sinks
 
 
@@ -352,6 +367,16 @@ def report_batch_run(spark: SparkSession, root: str) -> DataFrame:
     return jobs.report_batch_run(spark, views, reports, run_dir(spark, "snapshots"))
 
 
+def director_followup_packs(spark: SparkSession, root: str) -> DataFrame:
+    """Write each organization's list of coaches who still lack something, and name the directors to send it to."""
+    return jobs.director_followup_packs(spark, read_tables(spark, root), run_dir(spark, "snapshots"))
+
+
+def report_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Store the weekly report of two days and list every season metric that changed between them."""
+    return jobs.report_changes(spark, read_tables(spark, root), run_dir(spark, "snapshots"))
+
+
 def dated_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     """Store the season table as a dated snapshot, replacing an earlier one of the same name."""
     return jobs.dated_snapshot_export(spark, read_table(spark, root, "season"), run_dir(spark, "snapshots"))
@@ -410,3 +435,10 @@ def streaming_email_activity(spark: SparkSession, root: str) -> DataFrame:
     tables = read_tables(spark, root, ["contact_method", "org_member", "person_object_role", "division", "season", "organization"])
     q, table = stream.email_activity(spark, tables, stream_source(root, "email_log"), ckpt, out, out + "_weights")
     return _finish(spark, q, table)
+
+
+def streaming_reminder_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream: addresses that got reminders in quick succession, with each burst's start, end and size."""
+    ckpt, out = _stream_dirs(spark, "reminder_bursts")
+    q, table = stream.reminder_bursts(spark, stream_source(root, "email_log"), ckpt, out)
+    return _finish(spark, q, table)

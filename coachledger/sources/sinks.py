@@ -55,6 +55,16 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv") -> int:
     return int(obs.get["rows"])
 
 
+def export_folders(df: DataFrame, path: str, key: str) -> None:
+    """Write ``df`` to ``path`` (replacing it) as delimited text, one folder ``<key>=<value>`` for each value of ``key``.
+
+    Every file has a header row, and ``key`` stands in the folder's name only.
+    Small folders take one file; a large one is shared out among tasks.
+    """
+    dealt = df.hint("rebalance", F.col(key))
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**CSV_OPTIONS).partitionBy(key).csv(path)
+
+
 def restored_text(name: str) -> Column:
     """A text column read with ``CSV_READ_OPTIONS``, with its quoted empty fields as ''."""
     return F.when(F.col(name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(name)).alias(name)
