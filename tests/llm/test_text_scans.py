@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from coachledger.llm.decontamination import benchmark_leaks
 from coachledger.llm.language_id import build_parser, identify_languages, keep_identified, symbols_of
-from coachledger.llm.license_scan import scan_licenses
+from coachledger.llm.license_scan import PHRASES, license_texts, scan_licenses
 from coachledger.llm.repeated_passages import repeated_passages
 
 
@@ -57,6 +58,30 @@ def test_license_phrases_and_notices(spark):
     ]
 
 
+def test_whole_licenses_with_changes(spark):
+    """Each license is told from the others, also in capitals, after a preface, and with a long holder's name or lines left out."""
+    texts = {label: text for text, label in license_texts().items()}
+    named = texts["bsd-3-clause-text"].replace("the copyright holder nor", "The Imaginary River and Lake Society of Software nor")
+    short = " ".join(texts["mit-text"].split()[:-30])
+    rows = list(enumerate([*texts.values(), named, "Preface, in many words. " * 50 + short.upper(), " ".join(texts["mit-text"].split()[:60])]))
+    got = {r.doc_id: {v for v in r.labels.split(",") if v.endswith("-text")} for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[n] for n, _ in rows] == [*[{label} for label in texts], {"bsd-3-clause-text"}, {"mit-text"}, set()]
+
+
+def test_phrases_are_found_where_a_plain_search_finds_them(spark):
+    draw = random.Random(5)
+    words = ["mit", "License", "apache", "general", "PUBLIC", "license", "é", "gnu"]
+    rows = [(n, "".join(draw.choice(words) + draw.choice([" ", "-", "\n", "\u00a0", ". "]) for _ in range(draw.choice([0, 1, 5, 300])))) for n in range(80)]
+    docs = spark.createDataFrame([(*row, "x", 1) for row in rows], "doc_id long, text string, label string, runs int")
+    got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in scan_licenses(docs).collect()}
+    for n, text in rows:
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        hits = [(at, label) for phrase, label in PHRASES.items() for at in range(len(found)) if found[at : at + len(phrase.split())] == phrase.split()]
+        places = [at for at, _ in hits] or [None]
+        assert got[n] == (len(found), len(hits), min(places), max(places), ",".join(sorted({label for _, label in hits})))
+    assert scan_licenses(docs.limit(0)).collect() == []
+
+
 def test_questions_are_found_with_other_numbers_and_names(spark):
     question = "A train leaves Boston at 5 pm with 40 people and then 40 people leave it near Salem after 12 km of travel"
     changed = "Riddle. A train leaves Denver at 7 pm with 55 people and then 55 people leave it near Aspen after 99 miles of travel"
