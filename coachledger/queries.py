@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coachledger import config
 from coachledger.functions.time import report_window
 from coachledger.plans import diagnostics as dg
-from coachledger.plans import coach_history, follow_up, jobs, oversight
+from coachledger.plans import coach_history, follow_up, jobs, oversight, person_matches
 from coachledger.plans import registration_status as rs
 from coachledger.plans import season_activity as sa
 from coachledger.session import run_dir
@@ -318,6 +318,11 @@ def reusable_background_checks(spark: SparkSession, root: str) -> DataFrame:
     return coach_history.reusable_background_checks(read_tables(spark, root, ["registration", "org_member", "season"]))
 
 
+def near_duplicate_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of person records with nearly equal names and e-mail addresses, for review before merging."""
+    return person_matches.near_duplicate_persons(read_tables(spark, root, ["person", "contact_method"]))
+
+
 # ---------------------------------------------------------------- runs, sources and sinks
 
 
