@@ -7,7 +7,7 @@ phone or card numbers, and addresses written with "(at)" or "[at]". Gradient-
 boosted trees score each by its format and the words before it.
 
 The trees decide on spans that no strict format confirms, so they learn from
-such spans: number groups in a bounded sample of documents, which count as
+such spans: number groups in all documents, which count as
 phone numbers where a word such as "call" stands before them; confirmed phone
 numbers without their country code and addresses with "(at)"; and numbers made
 up in usual formats of phone numbers, dates and amounts. A threshold is set on
@@ -46,7 +46,8 @@ GENERATORS = {
     "phone": r"[+(]?[0-9](?:[ ().-]{0,2}+[0-9]){6,}+",
 }
 
-SAMPLE_DOCUMENTS = 20_000
+# For so many documents the made-up examples count once, so that they keep their part in large tables.
+DOCUMENTS_PER_MADE_SET = 20_000
 CONFIRMED_SHARE = 0.95
 BLOCK = 1000
 
@@ -160,15 +161,20 @@ def features_of(kind: str, match: Column) -> dict[str, Column]:
 Score = Callable[[str, Column], Column]
 
 
-def examples(texts: DataFrame) -> DataFrame:
-    """(hash, kind, match, label) of spans without a strict format: from ``texts``, rewritten from confirmed ones there, and made up."""
+def examples(texts: DataFrame, made_weight: float = 1.0) -> DataFrame:
+    """(content, pos, hash, kind, match, label, weight) of spans without a strict format: from ``texts``, rewritten from confirmed ones there, and made up.
 
-    def example(kind: str, before: Column, found: Column, label: Column | int) -> list[Column]:
+    ``content`` stands for the text and ``pos`` for the span's place among its own, so copies of a text give equal rows.
+    """
+
+    def example(kind: str, before: Column, found: Column, label: Column | int, weight: float = 1.0) -> list[Column | str]:
         match = F.struct(before.alias("before"), found.alias("found"))
-        return [F.xxhash64(before, found).alias("hash"), F.lit(kind).alias("kind"), match.alias("match"), F.lit(label).cast("double").alias("label")]
+        known = [F.lit(label).cast("double").alias("label"), F.lit(weight).alias("weight")]
+        return ["content", "pos", F.xxhash64(before, found).alias("hash"), F.lit(kind).alias("kind"), match.alias("match"), *known]
 
     found = with_matches(texts, {f"{kind}_wide": pattern for kind, pattern in GENERATORS.items()})
-    phones, emails = (found.select(F.explode(f"{kind}_wide").alias("m")).select("m.*") for kind in ("phone", "email"))
+    content = F.xxhash64("text").alias("content")
+    phones, emails = (found.select(content, F.posexplode(f"{kind}_wide").alias("pos", "m")).select("content", "pos", "m.*") for kind in ("phone", "email"))
     seen, before = F.col("found"), F.col("before")
     cue = F.lower(F.substring(before, -24, 24)).rlike(_PHONE_CUE).cast("int")
     local = F.regexp_replace(seen, r"^\+[0-9]{1,3}[ ().-]*", "")
@@ -178,28 +184,35 @@ def examples(texts: DataFrame) -> DataFrame:
         emails.select(*example("email", before, F.replace(seen, F.lit("@"), F.lit(" (at) ")), 1)),
     ]
     made = texts.sparkSession.range(2000, numPartitions=1).select(F.lpad(F.abs(F.xxhash64("id")).cast("string"), 19, "7").alias("digits"), "id")
+    made = made.withColumns({"content": F.col("id"), "pos": F.lit(-1)})
     for label, formats, words in ((1, _LOCAL_PHONES, ["call me at ", "and then "]), (0, _PLAIN_NUMBERS, ["a total of ", "and then "])):
         form = F.array(*map(F.lit, formats))[F.pmod("id", F.lit(len(formats)))]
         start = F.when(F.col("id") % 3 == 0, F.lit(words[0])).otherwise(F.lit(words[1]))
-        parts.append(made.select(*example("phone", start, F.regexp_replace("digits", F.lit(_DIGIT_GROUPS), form), label)))
+        parts.append(made.select(*example("phone", start, F.regexp_replace("digits", F.lit(_DIGIT_GROUPS), form), label, made_weight)))
     return reduce(DataFrame.unionByName, parts)
 
 
-def learn_score(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> tuple[Score, float] | None:
-    """A scoring expression for generators' matches, and the threshold from which a span is redacted.
+def weighted_examples(docs: DataFrame) -> DataFrame:
+    """What the trees see of the examples in all of ``docs``, with a label and the weight of all that look the same.
 
-    Learned from about ``sample_documents`` documents drawn by a hash of their
-    text, and from made-up numbers. None when no threshold is good enough; then
-    only strict formats are reported.
+    Copies of a text count once. A part of the examples is held out.
     """
-    share = min(1.0, sample_documents / max(docs.count(), 1))
-    drawn = docs.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(share * (1 << 30)))).select("text")
+    texts = docs.where(F.col("text").isNotNull()).select("text")
     of_kind = {kind: features_of(kind, F.col("match")) for kind in GENERATORS}
     features = [F.when(F.col("kind") == "email", of_kind["email"][name]).otherwise(of_kind["phone"][name]).alias(name) for name in _FEATURES]
-    known = examples(drawn.distinct()).select((F.pmod("hash", F.lit(3)) == 0).alias("held_out"), "label", *features)
-    spans = staged(known, "personal-data-examples")
+    known = examples(texts, max(1.0, docs.count() / DOCUMENTS_PER_MADE_SET)).select("content", "pos", "hash", "label", "weight", *features).distinct()
+    return known.groupBy((F.pmod("hash", F.lit(3)) == 0).alias("held_out"), "label", *_FEATURES).agg(F.sum("weight").alias("weight"))
+
+
+def learn_score(docs: DataFrame) -> tuple[Score, float] | None:
+    """A scoring expression for generators' matches, and the threshold from which a span is redacted.
+
+    Learned from all documents and from made-up numbers. None when no threshold
+    is good enough; then only strict formats are reported.
+    """
+    spans = staged(weighted_examples(docs), "personal-data-examples")
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(vectors.transform(spans.where(~F.col("held_out"))))
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7, weightCol="weight").fit(vectors.transform(spans.where(~F.col("held_out"))))
     trees = [(weight, tree._call_java("rootNode")) for weight, tree in zip(model.treeWeights, model.trees)]
 
     def value(node, features: Sequence[Column]) -> Column:
@@ -212,9 +225,9 @@ def learn_score(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> tu
     def margin(features: Sequence[Column]) -> Column:
         return sum((F.lit(weight) * value(root, features) for weight, root in trees), F.lit(0.0))
 
-    scored = spans.where("held_out").select(F.round(margin([F.col(c) for c in _FEATURES]), 6).alias("score"), "label")
-    levels = scored.groupBy("score").agg(F.sum("label").alias("confirmed"), F.count("label").alias("all"))
-    threshold, confirmed, total = None, 0.0, 0
+    scored = spans.where("held_out").select(F.round(margin([F.col(c) for c in _FEATURES]), 6).alias("score"), "label", "weight")
+    levels = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("confirmed"), F.sum("weight").alias("all"))
+    threshold, confirmed, total = None, 0.0, 0.0
     for level in levels.orderBy(F.desc("score")).collect():
         confirmed, total = confirmed + level["confirmed"], total + level["all"]
         if confirmed >= CONFIRMED_SHARE * total:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import re
 
-from coachledger.llm.personal_data import find_personal_data, redact_personal_data
+from pyspark.sql import functions as F
+
+from coachledger.llm.personal_data import find_personal_data, redact_personal_data, weighted_examples
 
 TEXTS = [
     "a@b.c_d@e.f.g x..y@z.co- 1.2.3.4.5.6.7.8 256.1.1.1 007.0.0.1",
@@ -76,3 +78,12 @@ def test_empty_tables_and_repeated_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted((r.spans, r.doc_id) for r in find_personal_data(docs).collect()) == [("", None), ("email:3:20", 1), ("email:3:20", 1)]
     assert find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_every_document_gives_examples(spark):
+    """The numbers, two in each of 50,000 documents, are made up for the test."""
+    text = F.concat(F.lit("a total of "), F.col("id") + 1_000_000, F.lit(" or call "), F.col("id") + 2_000_000)
+    docs = spark.range(50_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    made = weighted_examples(docs.where("doc_id < 0")).agg(F.sum("weight")).first()[0]
+    assert weighted_examples(docs).agg(F.sum("weight")).first()[0] == 100_000 + made * 2.5
+    assert weighted_examples(docs.unionAll(docs).where("doc_id < 10000")).agg(F.sum("weight")).first()[0] == 20_000 + made
