@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from coachledger.llm import personal_data
 
 
 def test_stages_drop_what_they_should_and_keep_the_rest(spark):
@@ -45,3 +48,14 @@ def test_repeated_rows_become_one_and_empty_tables_stay_empty(spark, prose):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, root)
         assert docs.isEmpty()
+
+
+def test_masking_learns_from_every_document(spark, monkeypatch):
+    """The numbers, one in each of 40,000 documents, are made up for the test."""
+    learned, staged = {}, personal_data.staged
+    monkeypatch.setattr(personal_data, "staged", lambda table, name: learned.setdefault(name, staged(table, name)))
+    text = F.concat(F.lit("a total of "), F.col("id") + 1_000_000)
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    assert corpus_pipeline.without_personal_data(spark, docs, "").count() == 40_000
+    seven_digits = learned["personal-data-examples"].where("digits = 7 AND others = 0 AND label = 0 AND letter_before = 0")
+    assert seven_digits.agg(F.sum("weight")).first()[0] >= 40_000
