@@ -7,11 +7,12 @@ phone or card numbers, and addresses written with "(at)" or "[at]". Gradient-
 boosted trees score each by its format and the words before it.
 
 The trees decide on spans that no strict format confirms, so they learn from
-such spans: number groups in all documents, which count as
-phone numbers where a word such as "call" stands before them; confirmed phone
-numbers without their country code and addresses with "(at)"; and numbers made
-up in usual formats of phone numbers, dates and amounts. A threshold is set on
-other examples so that nearly all spans above it are personal data.
+such spans: number groups in all documents, which count as phone numbers where
+a word such as "call" stands before them, unless they read as dates; confirmed
+phone numbers without their country code and addresses with "(at)"; and numbers
+made up in usual formats of phone numbers, dates and amounts. A threshold is set
+so that nearly all examples above it are personal data, each scored by trees
+that have not seen it.
 
 Everything runs as built-in functions on the row that holds the text: matches
 are found in place, the trees become a column expression, and no text moves
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from math import isqrt
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -49,11 +51,13 @@ GENERATORS = {
 # For so many documents the made-up examples count once, so that they keep their part in large tables.
 DOCUMENTS_PER_MADE_SET = 20_000
 CONFIRMED_SHARE = 0.95
+PARTS = 2
 BLOCK = 1000
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 _FEATURES = ["digits", "others", "groups", "longest_group", "last_group", "date", "is_email", "phone_cue", "card_cue", "letter_before"]
 _PHONE_CUE = r"\b(?:tel|phone|call|fax|mobil|fon|ring|dial|text)[a-zé]*\b"
+_DATE = r"^(?:[0-9]{4}([.-])[0-9]{2}\1[0-9]{2}|[0-9]{1,2}([.-])[0-9]{1,2}\2[0-9]{4})\b"
 
 # Made-up examples take thirteen digits in groups of 3, 3, 3, 2 and 2.
 _DIGIT_GROUPS = "^(...)(...)(...)(..)(..).*$"
@@ -149,7 +153,7 @@ def features_of(kind: str, match: Column) -> dict[str, Column]:
         F.size(groups),
         F.array_max(F.transform(groups, F.length)),
         F.length(F.regexp_extract(found, "[0-9]*$", 0)),
-        found.rlike(r"^(?:[0-9]{4}([.-])[0-9]{2}\1[0-9]{2}|[0-9]{1,2}([.-])[0-9]{1,2}\2[0-9]{4})\b").cast("int"),
+        found.rlike(_DATE).cast("int"),
         F.lit(int(kind == "email")),
         before.rlike(_PHONE_CUE).cast("int"),
         before.rlike("card|visa|credit|account|tarjeta|carte|karte").cast("int"),
@@ -176,7 +180,7 @@ def examples(texts: DataFrame, made_weight: float = 1.0) -> DataFrame:
     content = F.xxhash64("text").alias("content")
     phones, emails = (found.select(content, F.posexplode(f"{kind}_wide").alias("pos", "m")).select("content", "pos", "m.*") for kind in ("phone", "email"))
     seen, before = F.col("found"), F.col("before")
-    cue = F.lower(F.substring(before, -24, 24)).rlike(_PHONE_CUE).cast("int")
+    cue = (F.lower(F.substring(before, -24, 24)).rlike(_PHONE_CUE) & ~seen.rlike(_DATE)).cast("int")
     local = F.regexp_replace(seen, r"^\+[0-9]{1,3}[ ().-]*", "")
     parts = [
         phones.where(~holds_format("phone", seen)).select(*example("phone", before, seen, cue)),
@@ -195,24 +199,21 @@ def examples(texts: DataFrame, made_weight: float = 1.0) -> DataFrame:
 def weighted_examples(docs: DataFrame) -> DataFrame:
     """What the trees see of the examples in all of ``docs``, with a label and the weight of all that look the same.
 
-    Copies of a text count once. A part of the examples is held out.
+    Copies of a text count once. ``part`` divides the examples by chance.
     """
     texts = docs.where(F.col("text").isNotNull()).select("text")
     of_kind = {kind: features_of(kind, F.col("match")) for kind in GENERATORS}
     features = [F.when(F.col("kind") == "email", of_kind["email"][name]).otherwise(of_kind["phone"][name]).alias(name) for name in _FEATURES]
     known = examples(texts, max(1.0, docs.count() / DOCUMENTS_PER_MADE_SET)).select("content", "pos", "hash", "label", "weight", *features).distinct()
-    return known.groupBy((F.pmod("hash", F.lit(3)) == 0).alias("held_out"), "label", *_FEATURES).agg(F.sum("weight").alias("weight"))
+    return known.groupBy(F.pmod("hash", F.lit(PARTS)).alias("part"), "label", *_FEATURES).agg(F.sum("weight").alias("weight"))
 
 
-def learn_score(docs: DataFrame) -> tuple[Score, float] | None:
-    """A scoring expression for generators' matches, and the threshold from which a span is redacted.
-
-    Learned from all documents and from made-up numbers. None when no threshold
-    is good enough; then only strict formats are reported.
-    """
-    spans = staged(weighted_examples(docs), "personal-data-examples")
+def boosted_trees(spans: DataFrame) -> Callable[[Sequence[Column]], Column]:
+    """Trees learned from all of ``spans``, as an expression over the features."""
+    # With fewer bins than this, the places to split at would come from a sample of the rows.
+    bins = max(32, isqrt(spans.count()) + 1)
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7, weightCol="weight").fit(vectors.transform(spans.where(~F.col("held_out"))))
+    model = GBTClassifier(maxIter=10, maxDepth=3, maxBins=bins, seed=7, weightCol="weight").fit(vectors.transform(spans))
     trees = [(weight, tree._call_java("rootNode")) for weight, tree in zip(model.treeWeights, model.trees)]
 
     def value(node, features: Sequence[Column]) -> Column:
@@ -222,10 +223,20 @@ def learn_score(docs: DataFrame) -> tuple[Score, float] | None:
         low, high = value(node.leftChild(), features), value(node.rightChild(), features)
         return F.when(features[split.featureIndex()] <= F.lit(float(split.threshold())), low).otherwise(high)
 
-    def margin(features: Sequence[Column]) -> Column:
-        return sum((F.lit(weight) * value(root, features) for weight, root in trees), F.lit(0.0))
+    return lambda features: sum((F.lit(weight) * value(root, features) for weight, root in trees), F.lit(0.0))
+
 
-    scored = spans.where("held_out").select(F.round(margin([F.col(c) for c in _FEATURES]), 6).alias("score"), "label", "weight")
+def learn_score(docs: DataFrame) -> tuple[Score, float] | None:
+    """A scoring expression for generators' matches, and the threshold from which a span is redacted.
+
+    Both come from all documents and from made-up numbers. For the threshold,
+    each part of the examples is scored by trees learned from the others. None
+    when no threshold is good enough; then only strict formats are reported.
+    """
+    spans = staged(weighted_examples(docs), "personal-data-examples")
+    margin = boosted_trees(spans)
+    unseen = [F.when(F.col("part") == part, boosted_trees(spans.where(F.col("part") != part))([F.col(c) for c in _FEATURES])) for part in range(PARTS)]
+    scored = spans.select(F.round(F.coalesce(*unseen), 6).alias("score"), "label", "weight")
     levels = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("confirmed"), F.sum("weight").alias("all"))
     threshold, confirmed, total = None, 0.0, 0.0
     for level in levels.orderBy(F.desc("score")).collect():

@@ -7,7 +7,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from coachledger.llm.personal_data import find_personal_data, redact_personal_data, weighted_examples
+from coachledger.llm import personal_data
+from coachledger.llm.personal_data import find_personal_data, learn_score, redact_personal_data, weighted_examples
 
 TEXTS = [
     "a@b.c_d@e.f.g x..y@z.co- 1.2.3.4.5.6.7.8 256.1.1.1 007.0.0.1",
@@ -87,3 +88,19 @@ def test_every_document_gives_examples(spark):
     made = weighted_examples(docs.where("doc_id < 0")).agg(F.sum("weight")).first()[0]
     assert weighted_examples(docs).agg(F.sum("weight")).first()[0] == 100_000 + made * 2.5
     assert weighted_examples(docs.unionAll(docs).where("doc_id < 10000")).agg(F.sum("weight")).first()[0] == 20_000 + made
+
+
+def test_trees_and_threshold_come_from_every_example(spark, monkeypatch):
+    """The numbers are made up for the test."""
+    text = F.concat(F.lit("a total of "), F.col("id") + 1_000_000, F.lit(" or call "), F.col("id") + 2_000_000)
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), text.alias("text"))
+    learned, learn = [], personal_data.boosted_trees
+
+    def noted(spans):
+        learned.append(spans.agg(F.sum("weight")).first()[0])
+        return learn(spans)
+
+    monkeypatch.setattr(personal_data, "boosted_trees", noted)
+    assert learn_score(docs) is not None
+    total = weighted_examples(docs).agg(F.sum("weight")).first()[0]
+    assert learned[0] == total and sum(total - part for part in learned[1:]) == total
